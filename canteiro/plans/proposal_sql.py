@@ -59,6 +59,9 @@ p AS (
 
 PROCESSED_PROPOSALS_SQL = PROCESSED_PROPOSALS_CTE + "\nSELECT * FROM p"
 
+# A landing read back: exactly the landed rows.
+RAW_PROPOSALS_SQL = "SELECT * FROM propostas_raw"
+
 TYPE_PROPOSALS_SQL = f"SELECT {_TYPED_SELECT} FROM propostas_raw"
 
 ELIGIBLE_PROPOSALS_SQL = f"SELECT * FROM propostas_raw WHERE {_ELIGIBLE}"
