@@ -127,6 +127,11 @@ def series_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.series_payloads(_payloads(spark, data_dir))
 
 
+def rejected_payload_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payload files that give no rows (empty or unparsable), with the reason."""
+    return pl.rejected_files(_payloads(spark, data_dir))
+
+
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.latest_snapshot(_payloads(spark, data_dir), _catalog(spark, data_dir))
 

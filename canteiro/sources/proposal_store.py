@@ -92,9 +92,9 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, store_dir: str,
     if n_bad:
         (bad.withColumn("recorded_at", F.current_timestamp())
          .write.mode("append").parquet(_violations_path(store_dir)))
-    # Each merge task writes its rows into the bucket folders they belong to;
-    # a bucket is never funnelled through a single task.
-    (merged.sortWithinPartitions(_BUCKET).write.mode("overwrite")
+    # Rows of a bucket are grouped into few files; adaptive execution splits a
+    # bucket that grows too large for one task instead of funnelling it.
+    (merged.hint("rebalance", _BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(_BUCKET).parquet(_versions_path(store_dir)))
     return {"batch_ids": newest_in_batch.count(), "violations": n_bad}
