@@ -77,7 +77,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, store_dir: str,
     newest_in_batch = materialize(spark, newest_in_batch)
     touched = [r[_BUCKET] for r in newest_in_batch.select(_BUCKET).distinct().collect()]
     if not touched:
-        return {"batch_ids": 0, "violations": 0}
+        return {"buckets_rewritten": 0, "violations": 0}
     stored = read_versions(spark, store_dir).filter(F.col(_BUCKET).isin(touched))
     merged = pr.latest_per_key(stored.unionByName(newest_in_batch), "id_proposta", "ingested_at")
     merged = materialize(spark, merged)
@@ -97,7 +97,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, store_dir: str,
     (merged.hint("rebalance", _BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(_BUCKET).parquet(_versions_path(store_dir)))
-    return {"batch_ids": newest_in_batch.count(), "violations": n_bad}
+    return {"buckets_rewritten": len(touched), "violations": n_bad}
 
 
 def upsert_batches(spark: SparkSession, batches: list[DataFrame], store_dir: str,
