@@ -26,6 +26,22 @@ def _millions(total: Column) -> Column:
     return round_half_up(total / F.lit(1e6), 2)
 
 
+# Places of the row indicators the means average (they are stored rounded).
+_KPI_PLACES = 4
+
+
+def _mean_of_rounded(column: str, places: int = _KPI_PLACES) -> Column:
+    """Mean of a column already rounded to ``places``, summed exactly.
+
+    Summing the scaled values as longs makes the mean independent of row
+    order and partitioning (a double sum is not), so a mean that lands on a
+    rounding tie rounds the same way on every run. Nulls are skipped.
+    """
+    scale = float(10 ** places)
+    scaled = F.round(F.col(column) * F.lit(scale), 0).cast("long")
+    return F.try_divide(F.sum(scaled).cast("double"), F.count(scaled).cast("double")) / F.lit(scale)
+
+
 def qtd_propostas() -> Column:
     return F.count(F.lit(1)).alias("qtd_propostas")
 
@@ -43,19 +59,21 @@ def financiamento_total_mm() -> Column:
 
 
 def margem_media_pct(places: int = 2) -> Column:
-    return round_half_up(F.avg("margem_pct_vgv") * F.lit(100.0), places).alias("margem_media_pct")
+    return round_half_up(_mean_of_rounded("margem_pct_vgv") * F.lit(100.0), places
+                         ).alias("margem_media_pct")
 
 
 def cobertura_media() -> Column:
-    return round_half_up(F.avg("indice_cobertura"), 3).alias("cobertura_media")
+    return round_half_up(_mean_of_rounded("indice_cobertura"), 3).alias("cobertura_media")
 
 
 def ltv_medio_pct() -> Column:
-    return round_half_up(F.avg("ltv_sobre_custo_construcao") * F.lit(100.0), 1).alias("ltv_medio_pct")
+    return round_half_up(_mean_of_rounded("ltv_sobre_custo_construcao") * F.lit(100.0), 1
+                         ).alias("ltv_medio_pct")
 
 
 def prazo_medio_meses() -> Column:
-    return round_half_up(F.avg("prazo_obra_meses"), 1).alias("prazo_medio_meses")
+    return round_half_up(_mean_of_rounded("prazo_obra_meses", 0), 1).alias("prazo_medio_meses")
 
 
 def _share_of_all_rows(count_col: str) -> Column:

@@ -38,6 +38,22 @@ def _sort_key(row):
                  for v in row)
 
 
+def _decimals(x: float) -> int:
+    for places in range(0, 10):
+        if abs(round(x, places) - x) <= 1e-9 * max(1.0, abs(x)):
+            return places
+    return 10
+
+
+def _one_unit_apart(a: float, b: float) -> bool:
+    """Rounded values one unit apart in their last place (a rounding tie)."""
+    places = max(_decimals(a), _decimals(b))
+    if places >= 10:
+        return False
+    unit = 10.0 ** -places
+    return abs(abs(a - b) - unit) <= 1e-9 * max(1.0, abs(a))
+
+
 def _close(a, b, rel: float, absolute: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
@@ -49,8 +65,13 @@ def _close(a, b, rel: float, absolute: float) -> bool:
 
 
 def compare_rows(spark_df, data_dir: str, sql: str, rel: float = 1e-9, absolute: float = 1e-9,
-                 allowed_mismatches: int = 0):
-    """Assert the Spark frame and the SQL return the same multiset of rows."""
+                 allowed_mismatches: int = 0, ties: bool = True):
+    """Assert the Spark frame and the SQL return the same multiset of rows.
+
+    With ``ties``, a rounded value may differ by one unit in its last place:
+    a mean that lies on a rounding tie can round either way depending on the
+    summation order of the engine.
+    """
     s_cols = spark_df.columns
     d_cols, d_rows = duckdb_rows(data_dir, sql)
     assert s_cols == d_cols, f"columns differ:\n spark  {s_cols}\n duckdb {d_cols}"
@@ -59,7 +80,9 @@ def compare_rows(spark_df, data_dir: str, sql: str, rel: float = 1e-9, absolute:
     assert len(s_rows) == len(d_rows), f"row counts differ: spark {len(s_rows)} duckdb {len(d_rows)}"
     bad = []
     for s, d in zip(s_rows, d_rows):
-        if not all(_close(a, b, rel, absolute) for a, b in zip(s, d)):
+        if not all(_close(a, b, rel, absolute)
+                   or (ties and isinstance(a, float) and isinstance(b, float) and _one_unit_apart(a, b))
+                   for a, b in zip(s, d)):
             bad.append((s, d))
     assert len(bad) <= allowed_mismatches, f"{len(bad)} rows differ, first: {bad[:3]}"
     return len(s_rows)
