@@ -243,3 +243,25 @@ def test_payload_stream_restart_lands_each_file_once(spark, mid_dir, scratch):
     assert _same_rows(spark.read.parquet(ingest.macro_table_path(store)),
                       sq.macro_rates_job(spark, mid_dir))
     assert os.path.isdir(f"{store}/quarantine") or pl.rejected_files(files).count() == 0
+
+
+def test_loose_files_newest_by_modification_time(spark, scratch):
+    folder = f"{scratch}/landing/sgs/11"
+    os.makedirs(folder)
+    older_name = f"{folder}/sgs_11_selic_diaria_20240101_120000.json"
+    newer_name = f"{folder}/sgs_11_selic_diaria_20240102_120000.json"
+    for path, pairs in [(older_name, SERIES[11]), (newer_name, SERIES[11][:2])]:
+        with open(path, "w") as fh:
+            json.dump([{"data": d, "valor": v} for d, v in pairs], fh)
+    # the file whose name carries the older stamp was modified last
+    os.utime(older_name, (2000, 2000))
+    os.utime(newer_name, (1000, 1000))
+    files = pl.read_payload_folder(spark, f"{scratch}/landing")
+    catalog = catalog_df(spark, CATALOG[:1])
+    chosen = pl.latest_snapshot(files, catalog).first()
+    assert chosen.caminho.endswith("20240101_120000.json")
+    assert (chosen.series_code, chosen.extraction_timestamp) == (11, "20240101_120000")
+    assert pl.series_payloads(files).count() == len(SERIES[11]) + 2
+    with pytest.raises(ValueError, match="999"):
+        pl.latest_snapshot(files, catalog_df(spark, [(999, "serie_inexistente", "x", "01/01/2023",
+                                                      "31/12/2024", "daily")]))
