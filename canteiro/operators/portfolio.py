@@ -22,14 +22,36 @@ def _label_count(label: str) -> Column:
     return F.count_if(F.col("cenario_viabilidade") == F.lit(label)).cast("long")
 
 
+# Money is summed as an exact decimal, so totals do not depend on row order
+# or partitioning (a double sum does) and reruns round identically.
+_MONEY = "decimal(38,6)"
+
+
+def _money_sum(column: str) -> Column:
+    return F.sum(F.col(column).cast(_MONEY))
+
+
 def _millions(total: Column) -> Column:
-    return round_half_up(total / F.lit(1e6), 2)
+    return round_half_up(total.cast("double") / F.lit(1e6), 2)
+
+
+def _money_mean_millions(column: str) -> Column:
+    mean = F.try_divide(_money_sum(column).cast("double"), F.count(column).cast("double"))
+    return round_half_up(mean / F.lit(1e6), 2)
 
 
 # Places of the row indicators the means average (they are stored rounded).
 _KPI_PLACES = 4
 
 
+def _scaled(column: str, places: int) -> Column:
+    return F.round(F.col(column) * F.lit(float(10 ** places)), 0).cast("long")
+
+
+def _mean_from_sums(total: Column, count: Column, places: int) -> Column:
+    return F.try_divide(total.cast("double"), count.cast("double")) / F.lit(float(10 ** places))
+
+
 def _mean_of_rounded(column: str, places: int = _KPI_PLACES) -> Column:
     """Mean of a column already rounded to ``places``, summed exactly.
 
@@ -37,9 +59,8 @@ def _mean_of_rounded(column: str, places: int = _KPI_PLACES) -> Column:
     order and partitioning (a double sum is not), so a mean that lands on a
     rounding tie rounds the same way on every run. Nulls are skipped.
     """
-    scale = float(10 ** places)
-    scaled = F.round(F.col(column) * F.lit(scale), 0).cast("long")
-    return F.try_divide(F.sum(scaled).cast("double"), F.count(scaled).cast("double")) / F.lit(scale)
+    scaled = _scaled(column, places)
+    return _mean_from_sums(F.sum(scaled), F.count(scaled), places)
 
 
 def qtd_propostas() -> Column:
@@ -47,15 +68,15 @@ def qtd_propostas() -> Column:
 
 
 def vgv_total_mm() -> Column:
-    return _millions(F.sum("vgv")).alias("vgv_total_mm")
+    return _millions(_money_sum("vgv")).alias("vgv_total_mm")
 
 
 def vgv_medio_mm() -> Column:
-    return _millions(F.avg("vgv")).alias("vgv_medio_mm")
+    return _money_mean_millions("vgv").alias("vgv_medio_mm")
 
 
 def financiamento_total_mm() -> Column:
-    return _millions(F.sum("valor_financiamento_pretendido")).alias("financiamento_total_mm")
+    return _millions(_money_sum("valor_financiamento_pretendido")).alias("financiamento_total_mm")
 
 
 def margem_media_pct(places: int = 2) -> Column:
@@ -89,7 +110,7 @@ def portfolio_by_scenario(processed: DataFrame) -> DataFrame:
         qtd_propostas(),
         vgv_total_mm(),
         vgv_medio_mm(),
-        _millions(F.sum("custo_construcao")).alias("custo_construcao_total_mm"),
+        _millions(_money_sum("custo_construcao")).alias("custo_construcao_total_mm"),
         financiamento_total_mm(),
         margem_media_pct(),
         round_half_up(F.min("margem_pct_vgv") * F.lit(100.0), 2).alias("margem_minima_pct"),
@@ -148,18 +169,68 @@ def risk_matrix(processed: DataFrame) -> DataFrame:
     ).orderBy(F.asc_nulls_last("padrao_acabamento"), F.desc_nulls_last("margem_media_pct")))
 
 
+MONTH_PARTS = ["qtd", "vgv_sum", "vgv_n", "fin_sum", "fin_n", "margem_sum", "margem_n",
+               "cobertura_sum", "cobertura_n", "viaveis", "apertados", "inviaveis"]
+
+
+def month_contributions(processed: DataFrame, sign: Column | None = None) -> DataFrame:
+    """Each proposal's additive share of its month's figures, times ``sign``.
+
+    Every part is an exact sum (counts, decimal money, longs of the scaled
+    rounded indicators), so parts of different batches can be added and
+    subtracted without drift: a revision is its new share minus its old one.
+    """
+    sign = F.lit(1) if sign is None else sign
+
+    def present(column: str) -> Column:
+        return F.col(column).isNotNull().cast("long") * sign
+
+    def label(name: str) -> Column:
+        return F.coalesce(F.col("cenario_viabilidade") == F.lit(name), F.lit(False)).cast("long") * sign
+
+    return processed.select(
+        first_of_month("data_proposta").alias("mes_proposta"),
+        sign.cast("long").alias("qtd"),
+        (F.col("vgv").cast(_MONEY) * sign).cast(_MONEY).alias("vgv_sum"),
+        present("vgv").alias("vgv_n"),
+        (F.col("valor_financiamento_pretendido").cast(_MONEY) * sign).cast(_MONEY).alias("fin_sum"),
+        present("valor_financiamento_pretendido").alias("fin_n"),
+        (_scaled("margem_pct_vgv", _KPI_PLACES) * sign).alias("margem_sum"),
+        present("margem_pct_vgv").alias("margem_n"),
+        (_scaled("indice_cobertura", _KPI_PLACES) * sign).alias("cobertura_sum"),
+        present("indice_cobertura").alias("cobertura_n"),
+        label(VIABLE).alias("viaveis"),
+        label(TIGHT).alias("apertados"),
+        label(UNVIABLE).alias("inviaveis"),
+    )
+
+
+def sum_month_parts(contributions: DataFrame) -> DataFrame:
+    """Add contributions per month (a partial aggregation)."""
+    return contributions.groupBy("mes_proposta").agg(
+        *[F.sum(c).alias(c) for c in MONTH_PARTS])
+
+
+def finish_months(parts: DataFrame) -> DataFrame:
+    """Monthly figures from summed parts; months left with no proposal vanish."""
+    return parts.filter(F.col("qtd") > 0).select(
+        "mes_proposta",
+        F.col("qtd").cast("long").alias("qtd_propostas"),
+        _millions(F.when(F.col("vgv_n") > 0, F.col("vgv_sum"))).alias("vgv_total_mm"),
+        _millions(F.when(F.col("fin_n") > 0, F.col("fin_sum"))).alias("financiamento_total_mm"),
+        round_half_up(_mean_from_sums(F.col("margem_sum"), F.col("margem_n"), _KPI_PLACES)
+                      * F.lit(100.0), 2).alias("margem_media_pct"),
+        round_half_up(_mean_from_sums(F.col("cobertura_sum"), F.col("cobertura_n"), _KPI_PLACES), 3)
+        .alias("cobertura_media"),
+        F.col("viaveis").cast("long").alias("qtd_viaveis"),
+        F.col("apertados").cast("long").alias("qtd_apertados"),
+        F.col("inviaveis").cast("long").alias("qtd_inviaveis"),
+    )
+
+
 def monthly_aggregates(processed: DataFrame) -> DataFrame:
     """Per proposal month, before the running total; null dates form one month."""
-    return processed.groupBy(first_of_month("data_proposta").alias("mes_proposta")).agg(
-        qtd_propostas(),
-        vgv_total_mm(),
-        financiamento_total_mm(),
-        margem_media_pct(),
-        cobertura_media(),
-        _label_count(VIABLE).alias("qtd_viaveis"),
-        _label_count(TIGHT).alias("qtd_apertados"),
-        _label_count(UNVIABLE).alias("qtd_inviaveis"),
-    )
+    return finish_months(sum_month_parts(month_contributions(processed)))
 
 
 def with_running_vgv(monthly: DataFrame) -> DataFrame:

@@ -59,9 +59,46 @@ def processed_view(spark: SparkSession, store_dir: str) -> DataFrame:
     return pr.with_credit_kpis(pr.type_proposals(pr.eligible_proposals(current)))
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, store_dir: str,
-                 buckets: int = DEFAULT_BUCKETS, on_violation: str = "record") -> dict[str, int]:
-    """Merge one batch of landed raw rows into the store.
+class PreparedBatch:
+    """A batch merged with the stored versions of the ids it touches.
+
+    ``before`` holds the stored versions of the batch's ids (read lazily from
+    the store, so it is valid until the batch is committed), ``after`` the
+    versions the store will hold for them; ``merged`` is every row of the
+    touched buckets after the merge (what gets written).
+    """
+
+    def __init__(self, newest: DataFrame, touched: list[int], stored: DataFrame, merged: DataFrame):
+        self.newest = newest
+        self.touched = touched
+        self.merged = merged
+        ids = newest.select("id_proposta")
+        self.before = stored.join(ids, "id_proposta", "left_semi").drop(_BUCKET)
+        self.after = merged.join(ids, "id_proposta", "left_semi").drop(_BUCKET)
+
+
+def prepare_batch(spark: SparkSession, batch: DataFrame, store_dir: str,
+                  buckets: int = DEFAULT_BUCKETS) -> PreparedBatch | None:
+    """Merge a batch with the stored rows of the buckets it touches (nothing written).
+
+    Only the touched buckets are read (partition pruning on the bucket
+    column; the list is bounded by the bucket count). Returns None for an
+    empty batch.
+    """
+    newest = (pr.latest_per_key(batch.select(*RAW_PROPOSALS.fieldNames()), "id_proposta", "ingested_at")
+              .withColumn(_BUCKET, _bucket_of(buckets)))
+    newest = materialize(spark, newest)
+    touched = [r[_BUCKET] for r in newest.select(_BUCKET).distinct().collect()]
+    if not touched:
+        return None
+    stored = read_versions(spark, store_dir).filter(F.col(_BUCKET).isin(touched))
+    merged = pr.latest_per_key(stored.unionByName(newest), "id_proposta", "ingested_at")
+    return PreparedBatch(newest, touched, stored, materialize(spark, merged))
+
+
+def commit_batch(spark: SparkSession, prepared: PreparedBatch, store_dir: str,
+                 on_violation: str = "record") -> dict[str, int]:
+    """Gate the merged rows the batch changed, then rewrite the touched buckets.
 
     ``on_violation`` decides what the identity gate does with merged rows
     that break cost + margin = VGV: ``"fail"`` stops before anything is
@@ -71,19 +108,8 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, store_dir: str,
     """
     if on_violation not in ("fail", "record"):
         raise ValueError("on_violation must be 'fail' or 'record'")
-    newest_in_batch = (pr.latest_per_key(batch.select(*RAW_PROPOSALS.fieldNames()),
-                                         "id_proposta", "ingested_at")
-                       .withColumn(_BUCKET, _bucket_of(buckets)))
-    newest_in_batch = materialize(spark, newest_in_batch)
-    touched = [r[_BUCKET] for r in newest_in_batch.select(_BUCKET).distinct().collect()]
-    if not touched:
-        return {"buckets_rewritten": 0, "violations": 0}
-    stored = read_versions(spark, store_dir).filter(F.col(_BUCKET).isin(touched))
-    merged = pr.latest_per_key(stored.unionByName(newest_in_batch), "id_proposta", "ingested_at")
-    merged = materialize(spark, merged)
-
-    changed = merged.join(newest_in_batch.select("id_proposta", "ingested_at"),
-                          ["id_proposta", "ingested_at"], "left_semi")
+    changed = prepared.merged.join(prepared.newest.select("id_proposta", "ingested_at"),
+                                   ["id_proposta", "ingested_at"], "left_semi")
     bad = pr.identity_violation_rows(
         pr.with_credit_kpis(pr.type_proposals(pr.eligible_proposals(changed.drop(_BUCKET)))))
     n_bad = bad.count()
@@ -94,10 +120,21 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, store_dir: str,
          .write.mode("append").parquet(_violations_path(store_dir)))
     # Rows of a bucket are grouped into few files; adaptive execution splits a
     # bucket that grows too large for one task instead of funnelling it.
-    (merged.hint("rebalance", _BUCKET).write.mode("overwrite")
+    (prepared.merged.hint("rebalance", _BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(_BUCKET).parquet(_versions_path(store_dir)))
-    return {"buckets_rewritten": len(touched), "violations": n_bad}
+    return {"buckets_rewritten": len(prepared.touched), "violations": n_bad}
+
+
+def upsert_batch(spark: SparkSession, batch: DataFrame, store_dir: str,
+                 buckets: int = DEFAULT_BUCKETS, on_violation: str = "record") -> dict[str, int]:
+    """Merge one batch of landed raw rows into the store (see ``commit_batch``)."""
+    if on_violation not in ("fail", "record"):
+        raise ValueError("on_violation must be 'fail' or 'record'")
+    prepared = prepare_batch(spark, batch, store_dir, buckets)
+    if prepared is None:
+        return {"buckets_rewritten": 0, "violations": 0}
+    return commit_batch(spark, prepared, store_dir, on_violation)
 
 
 def upsert_batches(spark: SparkSession, batches: list[DataFrame], store_dir: str,

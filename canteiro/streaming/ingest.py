@@ -7,9 +7,10 @@ snapshot store. Progress is checkpointed, and because each batch write is
 idempotent, a batch replayed after a crash or restart changes nothing, so no
 row is lost or applied twice.
 
-Derived tables (monthly origination, macro indicators) are recomputed after
-each batch from their store, so a revision or a late row updates every
-month it touches.
+The monthly origination table is kept from a log of per-batch monthly
+deltas (see ``monthly``); the macro table is recomputed after each batch
+from the newest landed file of each series, so a newer snapshot replaces a
+series' whole history.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from canteiro.operators import portfolio as pf
 from canteiro.operators import series as sr
 from canteiro.schemas import PAYLOAD_FILES, RAW_PROPOSALS
 from canteiro.sources import payloads as pl
 from canteiro.sources import proposal_store as ps
+from canteiro.streaming import monthly
 
 
 def _file_stream(spark: SparkSession, schema, source: str, max_files: int | None) -> DataFrame:
@@ -54,10 +55,12 @@ def start_proposals_ingest(spark: SparkSession, source: str, store_dir: str, che
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        ps.upsert_batch(session, batch, store_dir, buckets)
         if keep_monthly:
-            monthly = pf.monthly_origination(ps.processed_view(session, store_dir))
-            monthly.write.mode("overwrite").parquet(monthly_table_path(store_dir))
+            monthly.apply_batch(session, batch, store_dir, batch_id, buckets)
+            (monthly.monthly_origination(session, store_dir)
+             .write.mode("overwrite").parquet(monthly_table_path(store_dir)))
+        else:
+            ps.upsert_batch(session, batch, store_dir, buckets)
 
     return _run(_file_stream(spark, RAW_PROPOSALS, source, max_files), apply, checkpoint_dir,
                 available_now)
