@@ -76,8 +76,7 @@ def start_payloads_ingest(spark: SparkSession, source: str, catalog: DataFrame,
         session = batch.sparkSession
         pl.land_payload_files(session, batch, catalog, store_dir)
         if keep_macro:
-            landed = pl.read_landed_files(session, store_dir)
-            newest = pl.latest_files(landed, catalog, check=False)
+            newest = pl.newest_landed_files(session, store_dir, catalog)
             processed = sr.normalize_series(sr.union_series(
                 pl.snapshot_rows(pl.payload_rows(newest), catalog), catalog))
             (sr.macro_from_processed(processed)
