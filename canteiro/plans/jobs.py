@@ -15,11 +15,13 @@ from canteiro.operators import portfolio as pf
 from canteiro.operators import proposals as pr
 from canteiro.operators import quality as qc
 from canteiro.operators import series as sr
+from canteiro.operators.underwriting import as_raw_landing
 from canteiro.schemas import PAYLOAD_FILES, RAW_PROPOSALS, SERIES_CATALOG
 from canteiro.sources import payloads as pl
 from canteiro.sources.warehouse import GateFailed, publish_table, require_tables
 
 PROCESSED_TABLE = "processed_empreendimentos"
+REJECTED_TABLE = "quarantine_propostas"
 PORTFOLIO_TABLES = {
     "analytics_carteira_cenario": pf.portfolio_by_scenario,
     "analytics_carteira_regiao": pf.portfolio_by_region,
@@ -59,6 +61,11 @@ def land_proposals(df: DataFrame, path: str) -> None:
      .write.mode("overwrite").parquet(path))
 
 
+def land_underwritten_drafts(proposals: DataFrame, path: str) -> None:
+    """Write underwritten drafts as a raw proposal landing (landed now)."""
+    land_proposals(as_raw_landing(proposals), path)
+
+
 def read_raw_proposals(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_PROPOSALS).parquet(path)
 
@@ -67,13 +74,18 @@ def run_portfolio_job(spark: SparkSession, raw_path: str, warehouse_dir: str) ->
     """Raw proposals to the processed table and the four portfolio tables.
 
     Gates (non-empty, identity) run on the materialised processed rows before
-    any table is written, so a failed run leaves earlier tables intact. The
-    four portfolio tables are built from the published processed table, read
-    back, not recomputed from raw. Returns the per-scenario KPI summary.
+    any table is written, so a failed run leaves earlier tables intact. Raw
+    rows that fail eligibility are then written, with their reason, to the
+    quarantine table. The four portfolio tables are built from the published
+    processed table, read back, not recomputed from raw. Returns the
+    per-scenario KPI summary.
     """
-    processed = pr.processed_proposals(read_raw_proposals(spark, raw_path))
-    published = publish_table(spark, processed, PROCESSED_TABLE, warehouse_dir,
+    raw = read_raw_proposals(spark, raw_path)
+    published = publish_table(spark, pr.processed_proposals(raw), PROCESSED_TABLE, warehouse_dir,
                               gates=(identity_gate(),))
+    rejected = pr.rejected_proposals(raw)
+    (rejected.write.mode("overwrite").format("parquet")
+     .option("path", f"{warehouse_dir.rstrip('/')}/{REJECTED_TABLE}").saveAsTable(REJECTED_TABLE))
     for name, build in PORTFOLIO_TABLES.items():
         publish_table(spark, build(published), name, warehouse_dir, audit=True)
     return pf.kpi_summary(published)

@@ -13,6 +13,7 @@ from canteiro.operators import portfolio as pf
 from canteiro.operators import proposals as pr
 from canteiro.sources.tables import read_table
 
+
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "propostas_raw")
 

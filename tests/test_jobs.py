@@ -58,6 +58,24 @@ def test_portfolio_job_publishes_and_reruns_identically(spark, scratch):
         assert sorted(map(tuple, spark.table(t).drop("created_at").collect())) == sorted(map(tuple, rows))
 
 
+def test_rejected_rows_are_quarantined(spark, scratch):
+    rows = [proposal_row(p) for p in PROPOSALS] + [proposal_row(PROPOSALS[0], id_proposta=None),
+                                                   proposal_row(PROPOSALS[1], vgv=0.0)]
+    jobs.run_portfolio_job(spark, _land(spark, rows, f"{scratch}/raw"), f"{scratch}/wh")
+    reasons = sorted(r.motivo for r in spark.table(jobs.REJECTED_TABLE).collect())
+    assert reasons == ["missing_id", "vgv_not_positive"]
+
+
+def test_underwritten_drafts_land_as_raw_proposals(spark, small_dir, scratch):
+    from canteiro.plans import underwriting_queries as uq
+    drafts = uq.underwrite_drafts(spark, small_dir)
+    jobs.land_underwritten_drafts(drafts, f"{scratch}/landing")
+    landed = jobs.read_raw_proposals(spark, f"{scratch}/landing")
+    assert landed.count() == drafts.count()
+    summary = jobs.run_portfolio_job(spark, f"{scratch}/landing", f"{scratch}/wh")
+    assert sum(r.propostas for r in summary.collect()) == drafts.filter("vgv > 0").count()
+
+
 def test_failed_gate_leaves_tables_intact(spark, scratch):
     wh = f"{scratch}/wh"
     jobs.run_portfolio_job(spark, _land(spark, [proposal_row(p) for p in PROPOSALS], f"{scratch}/a"), wh)
