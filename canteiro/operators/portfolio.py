@@ -251,6 +251,30 @@ def monthly_origination(processed: DataFrame) -> DataFrame:
     return with_running_vgv(monthly_aggregates(processed))
 
 
+def portfolio_by_city(processed: DataFrame) -> DataFrame:
+    """Concentration inside regions: per city, exposure, mix and share of its
+    region's VGV. The region totals are a window over the city rows only."""
+    cities = processed.groupBy("regiao_incc", "uf_obra", "cidade_obra").agg(
+        qtd_propostas(),
+        _money_sum("vgv").alias("_vgv"),
+        financiamento_total_mm(),
+        margem_media_pct(),
+        ltv_medio_pct(),
+        _label_count(UNVIABLE).alias("qtd_inviaveis"),
+    )
+    region = Window.partitionBy("regiao_incc")
+    share = F.try_divide(F.col("_vgv").cast("double") * F.lit(100.0),
+                         F.sum("_vgv").over(region).cast("double"))
+    return (cities.select(
+        "regiao_incc", "uf_obra", "cidade_obra", "qtd_propostas",
+        _millions(F.col("_vgv")).alias("vgv_total_mm"),
+        round_half_up(share, 1).alias("pct_vgv_regiao"),
+        "financiamento_total_mm", "margem_media_pct", "ltv_medio_pct", "qtd_inviaveis",
+        round_half_up(F.col("qtd_inviaveis").cast("double") * F.lit(100.0)
+                      / F.col("qtd_propostas").cast("double"), 1).alias("pct_inviaveis"))
+        .orderBy(F.asc_nulls_last("regiao_incc"), F.desc_nulls_last("vgv_total_mm")))
+
+
 def kpi_summary(processed: DataFrame) -> DataFrame:
     """Count and four mean indicators per scenario (margin to one place)."""
     return (processed.groupBy("cenario_viabilidade").agg(

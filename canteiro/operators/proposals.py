@@ -142,3 +142,29 @@ def identity_violations(kpis: DataFrame,
     return kpis.agg(
         F.count_if(F.abs(identity_gap()) > F.lit(tolerance)).cast("long")
         .alias("identity_violations"))
+
+
+def identity_gap_profile(kpis: DataFrame, tolerance: float = IDENTITY_TOLERANCE) -> DataFrame:
+    """Where the cost-plus-margin identity breaks, per scenario and region.
+
+    Counts rows that can be checked (cost and margin present), rows that
+    break the identity, their share, the largest gap and the net gap (an
+    exact decimal sum), to show which slices of the landings to inspect.
+    """
+    gap = identity_gap()
+    checkable = gap.isNotNull()
+    broken = F.coalesce(F.abs(gap) > F.lit(tolerance), F.lit(False))
+    grouped = kpis.groupBy("cenario_viabilidade", "regiao_incc").agg(
+        F.count(F.lit(1)).alias("qtd_propostas"),
+        F.count_if(checkable).alias("qtd_verificaveis"),
+        F.count_if(broken).alias("qtd_violacoes"),
+        F.max(F.abs(gap)).alias("_max_gap"),
+        F.sum(gap.cast("decimal(38,6)")).alias("_net_gap"),
+    )
+    return grouped.select(
+        "cenario_viabilidade", "regiao_incc", "qtd_propostas", "qtd_verificaveis", "qtd_violacoes",
+        round_half_up(F.try_divide(F.col("qtd_violacoes").cast("double") * F.lit(100.0),
+                                   F.col("qtd_verificaveis").cast("double")), 2).alias("pct_violacoes"),
+        round_half_up(F.col("_max_gap"), 2).alias("maior_diferenca"),
+        round_half_up(F.col("_net_gap").cast("double"), 2).alias("diferenca_liquida"),
+    )

@@ -102,3 +102,11 @@ def scenario_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.scenario_counts(_raw(spark, data_dir))
+
+
+def portfolio_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pf.portfolio_by_city(_processed(spark, data_dir))
+
+
+def identity_gap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pr.identity_gap_profile(_processed(spark, data_dir))

@@ -225,3 +225,35 @@ SELECT cenario_viabilidade, count(*) AS qtd_propostas
 FROM propostas_raw
 WHERE cenario_viabilidade IS NOT NULL
 GROUP BY cenario_viabilidade"""
+
+PORTFOLIO_BY_CITY_SQL = PROCESSED_PROPOSALS_CTE + """,
+cities AS (
+    SELECT regiao_incc, uf_obra, cidade_obra,
+           count(*) AS qtd_propostas,
+           sum(CAST(vgv AS DECIMAL(38, 6))) AS vgv_sum,
+           ROUND(sum(valor_financiamento_pretendido) / 1e6, 2) AS financiamento_total_mm,
+           ROUND(avg(margem_pct_vgv) * 100, 2) AS margem_media_pct,
+           ROUND(avg(ltv_sobre_custo_construcao) * 100, 1) AS ltv_medio_pct,
+           CAST(count(*) FILTER (WHERE cenario_viabilidade = 'Inviável') AS BIGINT) AS qtd_inviaveis
+    FROM p GROUP BY 1, 2, 3
+)
+SELECT regiao_incc, uf_obra, cidade_obra, qtd_propostas,
+       ROUND(CAST(vgv_sum AS DOUBLE) / 1e6, 2) AS vgv_total_mm,
+       ROUND(CAST(vgv_sum AS DOUBLE) * 100.0
+             / CAST(sum(vgv_sum) OVER (PARTITION BY regiao_incc) AS DOUBLE), 1) AS pct_vgv_regiao,
+       financiamento_total_mm, margem_media_pct, ltv_medio_pct, qtd_inviaveis,
+       ROUND(CAST(qtd_inviaveis AS DOUBLE) * 100.0 / CAST(qtd_propostas AS DOUBLE), 1) AS pct_inviaveis
+FROM cities"""
+
+IDENTITY_GAP_PROFILE_SQL = PROCESSED_PROPOSALS_CTE + """
+SELECT cenario_viabilidade, regiao_incc,
+       count(*) AS qtd_propostas,
+       count(*) FILTER (WHERE custo_total + margem_inicial - vgv IS NOT NULL) AS qtd_verificaveis,
+       count(*) FILTER (WHERE abs(custo_total + margem_inicial - vgv) > 0.10) AS qtd_violacoes,
+       ROUND(CAST(count(*) FILTER (WHERE abs(custo_total + margem_inicial - vgv) > 0.10) AS DOUBLE) * 100.0
+             / NULLIF(CAST(count(*) FILTER (WHERE custo_total + margem_inicial - vgv IS NOT NULL) AS DOUBLE), 0),
+             2) AS pct_violacoes,
+       ROUND(max(abs(custo_total + margem_inicial - vgv)), 2) AS maior_diferenca,
+       ROUND(CAST(sum(CAST(custo_total + margem_inicial - vgv AS DECIMAL(38, 6))) AS DOUBLE), 2)
+           AS diferenca_liquida
+FROM p GROUP BY 1, 2"""
