@@ -55,9 +55,14 @@ def land_proposals(df: DataFrame, path: str) -> None:
 
     A range-partitioned sort: each output file covers a contiguous span of
     dates and files follow each other in date order; null dates come last.
+    Landing time and a row hash follow the date in the sort key, so the range
+    partitioner can split one crowded date (or the null dates) over several
+    tasks instead of handing it to one.
     """
-    (df.select(*RAW_PROPOSALS.fieldNames())
-     .orderBy(F.asc_nulls_last("data_proposta"))
+    cols = RAW_PROPOSALS.fieldNames()
+    (df.select(*cols)
+     .orderBy(F.asc_nulls_last("data_proposta"), F.asc_nulls_last("ingested_at"),
+              F.xxhash64(*cols))
      .write.mode("overwrite").parquet(path))
 
 
