@@ -42,17 +42,25 @@ def _violations_path(store_dir: str) -> str:
     return f"{store_dir.rstrip('/')}/identity_violations"
 
 
-def read_versions(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Current raw version per id (with the bucket column); empty for a new store."""
-    schema = T.StructType([*RAW_PROPOSALS.fields, T.StructField(_BUCKET, T.IntegerType())])
+_VERSIONS_SCHEMA = T.StructType([*RAW_PROPOSALS.fields, T.StructField(_BUCKET, T.IntegerType())])
+
+
+def _stored_versions(spark: SparkSession, store_dir: str) -> DataFrame | None:
+    """The stored versions, or None when the store has none yet."""
     try:
-        return spark.read.schema(schema).parquet(_versions_path(store_dir))
+        return spark.read.schema(_VERSIONS_SCHEMA).parquet(_versions_path(store_dir))
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
+            return None
         raise
 
 
+def read_versions(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Current raw version per id (with the bucket column); empty for a new store."""
+    stored = _stored_versions(spark, store_dir)
+    return stored if stored is not None else spark.createDataFrame([], _VERSIONS_SCHEMA)
+
+
 def processed_view(spark: SparkSession, store_dir: str) -> DataFrame:
     """The processed proposal table over the store's current versions."""
     current = read_versions(spark, store_dir).drop(_BUCKET)
@@ -91,7 +99,11 @@ def prepare_batch(spark: SparkSession, batch: DataFrame, store_dir: str,
     touched = [r[_BUCKET] for r in newest.select(_BUCKET).distinct().collect()]
     if not touched:
         return None
-    stored = read_versions(spark, store_dir).filter(F.col(_BUCKET).isin(touched))
+    stored = _stored_versions(spark, store_dir)
+    if stored is None:
+        # a new store: the batch's newest rows are the whole merge
+        return PreparedBatch(newest, touched, spark.createDataFrame([], _VERSIONS_SCHEMA), newest)
+    stored = stored.filter(F.col(_BUCKET).isin(touched))
     merged = pr.latest_per_key(stored.unionByName(newest), "id_proposta", "ingested_at")
     return PreparedBatch(newest, touched, stored, materialize(spark, merged))
 
