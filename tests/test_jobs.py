@@ -283,3 +283,8 @@ def test_loose_files_newest_by_modification_time(spark, scratch):
     with pytest.raises(ValueError, match="999"):
         pl.latest_snapshot(files, catalog_df(spark, [(999, "serie_inexistente", "x", "01/01/2023",
                                                       "31/12/2024", "daily")]))
+    with open(f"{folder}/notes.json", "w") as fh:
+        fh.write("[]")
+    os.utime(f"{folder}/notes.json", (3000, 3000))
+    odd = pl.read_payload_folder(spark, f"{scratch}/landing").filter("caminho like '%notes.json'").first()
+    assert odd.series_code is None and odd.extraction_timestamp == "19700101_005000"
