@@ -19,6 +19,7 @@ from canteiro.functions.expressions import (
     round_half_up,
     try_parse_day_first_strict,
 )
+from canteiro.session import materialize
 
 # Series codes the macro table is built from.
 POLICY_RATE_CODE = 11
@@ -66,15 +67,18 @@ def latest_snapshot_rows(snapshots: DataFrame, catalog_raw: DataFrame,
     """Rows of each configured series' newest snapshot (greatest stamp text).
 
     The newest stamp per series is a partial aggregation over two narrow
-    columns; the snapshot rows are then kept by a semi join on
-    ``(series_code, extraction_timestamp)``, which adaptive execution turns
-    into a broadcast when the per-series table is small. Repeated rows stay.
+    columns. With ``check`` that small per-series table is materialised once
+    (shared checkpoint folder), so the check for configured series without a
+    snapshot and the row selection both read it, and the semi join on
+    ``(series_code, extraction_timestamp)`` sees its exact size (a
+    broadcast when small). Repeated rows stay.
     """
     configured = catalog_raw.select(F.col("code").alias("series_code"))
     newest = (snapshots.groupBy("series_code")
               .agg(F.max("extraction_timestamp").alias("extraction_timestamp"))
               .join(configured, "series_code", "left_semi"))
     if check:
+        newest = materialize(snapshots.sparkSession, newest)
         require_configured(catalog_raw, newest, "a snapshot")
     return (snapshots.join(newest, ["series_code", "extraction_timestamp"], "left_semi")
             .select(*snapshots.columns))

@@ -62,3 +62,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/canteiro/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(spark: SparkSession, df):
+    """Compute ``df`` once into the shared checkpoint folder, cutting lineage."""
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)

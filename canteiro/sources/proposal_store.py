@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from canteiro.operators import proposals as pr
 from canteiro.schemas import RAW_PROPOSALS
-from canteiro.sources.warehouse import materialize
+from canteiro.session import materialize
 
 # Buckets of a new store; a store keeps the count it was created with.
 DEFAULT_BUCKETS = 64
