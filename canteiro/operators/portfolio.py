@@ -128,27 +128,58 @@ def portfolio_by_scenario(processed: DataFrame) -> DataFrame:
         .orderBy(F.desc_nulls_last("margem_media_pct")))
 
 
-def portfolio_by_region(processed: DataFrame) -> DataFrame:
-    """Exposure, distinct states and cities, scenario mix per region."""
-    grouped = processed.groupBy("regiao_incc").agg(
-        qtd_propostas(),
-        F.count_distinct("uf_obra").alias("qtd_ufs"),
-        F.count_distinct("cidade_obra").alias("qtd_cidades"),
-        vgv_total_mm(),
-        vgv_medio_mm(),
-        financiamento_total_mm(),
-        margem_media_pct(),
-        cobertura_media(),
-        ltv_medio_pct(),
-        prazo_medio_meses(),
+def _region_city_parts(processed: DataFrame) -> DataFrame:
+    """Exact additive parts per (region, state, city)."""
+    return processed.groupBy("regiao_incc", "uf_obra", "cidade_obra").agg(
+        F.count(F.lit(1)).alias("qtd"),
+        _money_sum("vgv").alias("vgv_sum"), F.count("vgv").alias("vgv_n"),
+        _money_sum("valor_financiamento_pretendido").alias("fin_sum"),
+        F.count("valor_financiamento_pretendido").alias("fin_n"),
+        *[agg for c, places in [("margem_pct_vgv", _KPI_PLACES), ("indice_cobertura", _KPI_PLACES),
+                                ("ltv_sobre_custo_construcao", _KPI_PLACES), ("prazo_obra_meses", 0)]
+          for agg in (F.sum(_scaled(c, places)).alias(f"{c}_sum"),
+                      F.count(_scaled(c, places)).alias(f"{c}_n"))],
         _label_count(UNVIABLE).alias("qtd_inviaveis"),
         _label_count(TIGHT).alias("qtd_apertados"),
         _label_count(VIABLE).alias("qtd_viaveis"),
     )
-    return (grouped.withColumn(
-        "pct_inviaveis",
+
+
+def portfolio_by_region(processed: DataFrame) -> DataFrame:
+    """Exposure, distinct states and cities, scenario mix per region.
+
+    Proposals are first reduced to exact additive parts per (region, state,
+    city), a plain partial aggregation; the two distinct counts then run
+    over those few rows instead of replicating every proposal row once per
+    distinct count.
+    """
+    parts = _region_city_parts(processed)
+    summed = parts.groupBy("regiao_incc").agg(
+        F.sum("qtd").cast("long").alias("qtd_propostas"),
+        F.count_distinct("uf_obra").alias("qtd_ufs"),
+        F.count_distinct("cidade_obra").alias("qtd_cidades"),
+        *[F.sum(c).alias(c) for c in parts.columns
+          if c not in ("regiao_incc", "uf_obra", "cidade_obra", "qtd")])
+
+    def mean(c: str, places: int):
+        return _mean_from_sums(F.col(f"{c}_sum"), F.col(f"{c}_n"), places)
+
+    return (summed.select(
+        "regiao_incc", "qtd_propostas", "qtd_ufs", "qtd_cidades",
+        _millions(F.when(F.col("vgv_n") > 0, F.col("vgv_sum"))).alias("vgv_total_mm"),
+        round_half_up(F.try_divide(F.col("vgv_sum").cast("double"), F.col("vgv_n").cast("double"))
+                      / F.lit(1e6), 2).alias("vgv_medio_mm"),
+        _millions(F.when(F.col("fin_n") > 0, F.col("fin_sum"))).alias("financiamento_total_mm"),
+        round_half_up(mean("margem_pct_vgv", _KPI_PLACES) * F.lit(100.0), 2).alias("margem_media_pct"),
+        round_half_up(mean("indice_cobertura", _KPI_PLACES), 3).alias("cobertura_media"),
+        round_half_up(mean("ltv_sobre_custo_construcao", _KPI_PLACES) * F.lit(100.0), 1)
+        .alias("ltv_medio_pct"),
+        round_half_up(mean("prazo_obra_meses", 0), 1).alias("prazo_medio_meses"),
+        F.col("qtd_inviaveis").cast("long").alias("qtd_inviaveis"),
+        F.col("qtd_apertados").cast("long").alias("qtd_apertados"),
+        F.col("qtd_viaveis").cast("long").alias("qtd_viaveis"),
         round_half_up(F.col("qtd_inviaveis").cast("double") * F.lit(100.0)
-                      / F.col("qtd_propostas").cast("double"), 1))
+                      / F.col("qtd_propostas").cast("double"), 1).alias("pct_inviaveis"))
         .orderBy(F.desc_nulls_last("vgv_total_mm")))
 
 
