@@ -35,9 +35,13 @@ def _millions(total: Column) -> Column:
     return round_half_up(total.cast("double") / F.lit(1e6), 2)
 
 
+def _exact_mean(column: str) -> Column:
+    """Mean from an exact decimal sum: the same under any row order."""
+    return F.try_divide(_money_sum(column).cast("double"), F.count(column).cast("double"))
+
+
 def _money_mean_millions(column: str) -> Column:
-    mean = F.try_divide(_money_sum(column).cast("double"), F.count(column).cast("double"))
-    return round_half_up(mean / F.lit(1e6), 2)
+    return round_half_up(_exact_mean(column) / F.lit(1e6), 2)
 
 
 # Places of the row indicators the means average (they are stored rounded).
@@ -189,7 +193,7 @@ def risk_matrix(processed: DataFrame) -> DataFrame:
     return (processed.groupBy("padrao_acabamento", "cenario_viabilidade").agg(
         qtd_propostas(),
         vgv_total_mm(),
-        round_half_up(F.avg("area_construida_m2"), 0).alias("area_media_m2"),
+        round_half_up(_exact_mean("area_construida_m2"), 0).alias("area_media_m2"),
         round_half_up(F.avg("qtd_unidades"), 0).alias("unidades_medias"),
         round_half_up(F.avg("total_pavimentos"), 1).alias("pavimentos_medios"),
         round_half_up(F.avg(per_unit) / F.lit(1e3), 1).alias("ticket_medio_unidade_mil"),

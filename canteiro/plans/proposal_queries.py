@@ -1,8 +1,8 @@
 """Proposal-branch queries over a folder of landed tables.
 
 Each function takes a session and the folder holding ``propostas_raw.parquet``
-(and, for underwriting, the dimension tables) and returns a lazy DataFrame.
-Nothing is collected: the callers decide when to act.
+and returns a lazy DataFrame. Nothing is collected: the callers decide when
+to act.
 """
 
 from __future__ import annotations
