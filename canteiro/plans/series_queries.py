@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from canteiro.operators import quality as qc
 from canteiro.operators import series as sr
 from canteiro.sources import payloads as pl
+from canteiro.session import materialize
 from canteiro.sources.tables import read_table
 
 
@@ -104,15 +105,13 @@ def check_macro_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight checks over the processed series and the macro table.
 
-    The processed series is checkpointed once (to the shared checkpoint
-    folder) so the eight checks and the macro table read it instead of
-    re-deriving it from the snapshots eight times.
+    The processed series and the macro table are each materialised once (in
+    the shared checkpoint folder), so the eight checks read them instead of
+    re-deriving them from the snapshots for every check.
     """
-    from canteiro.session import checkpoint_root
-
-    checkpoint_root(spark)
-    ps = normalize_series(spark, data_dir).checkpoint(eager=True)
-    return qc.quality_report(ps, sr.macro_from_processed(ps), _catalog(spark, data_dir))
+    ps = materialize(spark, normalize_series(spark, data_dir))
+    mt = materialize(spark, sr.macro_from_processed(ps))
+    return qc.quality_report(ps, mt, _catalog(spark, data_dir))
 
 
 def validate_series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -215,6 +215,20 @@ def test_bad_payloads_are_rejected(spark):
     assert reasons == [pl.REJECT_EMPTY, pl.REJECT_UNPARSABLE]
 
 
+def test_landing_quarantines_bad_files_once(spark, scratch):
+    bad = [("bad/empty.json", 11, "20250101_000000", dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc), "[]"),
+           ("bad/cut.json", 433, "20250101_000001", dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc),
+            '[{"data": "01/0')]  # made up for the test: an empty and a truncated payload
+    files = spark.createDataFrame(_payload_rows() + bad, PAYLOAD_FILES)
+    store = f"{scratch}/store"
+    for _ in range(2):
+        counts = pl.land_payload_files(spark, files, catalog_df(spark), store)
+        assert counts == {"landed_files": 3, "quarantined_files": 2}
+    quarantine = spark.read.parquet(f"{store}/quarantine")
+    assert sorted(r.reason for r in quarantine.collect()) == [pl.REJECT_EMPTY, pl.REJECT_UNPARSABLE]
+    assert pl.read_snapshot_store(spark, store).count() == sum(len(v) for v in SERIES.values())
+
+
 def test_macro_job_end_to_end(spark, scratch):
     files = f"{scratch}/payloads"
     catalog = f"{scratch}/catalog"
