@@ -30,12 +30,16 @@ def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest snapshot rows per configured series; fails naming a series without one."""
     return sr.latest_snapshot_rows(_snapshots(spark, data_dir), _catalog(spark, data_dir))
 
 
 def union_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw series table. A configured series without a snapshot is simply
+    absent here, so the coverage check can count it rather than fail."""
     catalog = _catalog(spark, data_dir)
-    return sr.union_series(sr.latest_snapshot_rows(_snapshots(spark, data_dir), catalog), catalog)
+    return sr.union_series(
+        sr.latest_snapshot_rows(_snapshots(spark, data_dir), catalog, check=False), catalog)
 
 
 def normalize_series(spark: SparkSession, data_dir: str) -> DataFrame:

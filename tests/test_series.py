@@ -88,6 +88,18 @@ def test_configured_series_without_snapshot_fails(spark):
         sr.latest_snapshot_rows(snapshots_df(spark), catalog)
 
 
+def test_missing_series_is_counted_by_the_queries(spark, scratch):
+    from canteiro.plans import series_queries as sq
+    catalog_df(spark, CATALOG + [(999, "serie_inexistente", "x", "01/01/2023", "31/12/2024", "daily")]
+               ).write.parquet(f"{scratch}/series_catalogo.parquet")
+    snapshots_df(spark).write.parquet(f"{scratch}/sgs_snapshots.parquet")
+    assert sq.check_series_coverage(spark, scratch).first().violation_count == 1
+    report = {r.name: r.violation_count for r in sq.quality_report(spark, scratch).collect()}
+    assert report["processed_bacen_series_has_all_configured_series"] == 1
+    with pytest.raises(ValueError, match="999"):
+        sq.latest_snapshot_rows(spark, scratch)
+
+
 def test_rate_at_or_below_minus_100_fails(spark):
     series = {**SERIES, 11: SERIES[11] + [("05/01/2023", "-100")]}
     with pytest.raises(Exception, match="-100"):
