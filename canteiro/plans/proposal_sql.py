@@ -32,6 +32,22 @@ _KPI_SELECT = """
 
 _ELIGIBLE = "id_proposta IS NOT NULL AND vgv > 0 AND custo_construcao > 0"
 
+def _mean4(col: str) -> str:
+    """Exact mean of a 4-place rounded column: a sum of its scaled integers."""
+    return (f"(CAST(sum(CAST(round({col} * 10000) AS BIGINT)) AS DOUBLE) "
+            f"/ CAST(count({col}) AS DOUBLE) / 10000)")
+
+
+def _money(col: str) -> str:
+    """Exact sum of money, as a double."""
+    return f"CAST(sum(CAST({col} AS DECIMAL(38, 6))) AS DOUBLE)"
+
+
+def _money_mean(col: str) -> str:
+    return f"({_money(col)} / CAST(count({col}) AS DOUBLE))"
+
+
+
 # Newest landing per id; differing rows tied on landing time are settled by
 # the greatest row, comparing columns in table order.
 _NEWEST_FIRST = """ingested_at DESC, data_proposta DESC NULLS LAST, cep DESC NULLS LAST,
@@ -95,36 +111,36 @@ SELECT id_proposta, vgv, custo_total, margem_inicial,
        custo_total + margem_inicial - vgv AS diferenca
 FROM k WHERE abs(custo_total + margem_inicial - vgv) > 0.10"""
 
-PORTFOLIO_BY_SCENARIO_SQL = PROCESSED_PROPOSALS_CTE + """
+PORTFOLIO_BY_SCENARIO_SQL = PROCESSED_PROPOSALS_CTE + f"""
 SELECT
     cenario_viabilidade,
     count(*) AS qtd_propostas,
     ROUND(CAST(count(*) AS DOUBLE) * 100.0 / CAST(sum(count(*)) OVER () AS DOUBLE), 1) AS pct_carteira,
-    ROUND(sum(vgv) / 1e6, 2) AS vgv_total_mm,
-    ROUND(avg(vgv) / 1e6, 2) AS vgv_medio_mm,
-    ROUND(sum(custo_construcao) / 1e6, 2) AS custo_construcao_total_mm,
-    ROUND(sum(valor_financiamento_pretendido) / 1e6, 2) AS financiamento_total_mm,
-    ROUND(avg(margem_pct_vgv) * 100, 2) AS margem_media_pct,
+    ROUND({_money('vgv')} / 1e6, 2) AS vgv_total_mm,
+    ROUND({_money_mean('vgv')} / 1e6, 2) AS vgv_medio_mm,
+    ROUND({_money('custo_construcao')} / 1e6, 2) AS custo_construcao_total_mm,
+    ROUND({_money('valor_financiamento_pretendido')} / 1e6, 2) AS financiamento_total_mm,
+    ROUND({_mean4('margem_pct_vgv')} * 100, 2) AS margem_media_pct,
     ROUND(min(margem_pct_vgv) * 100, 2) AS margem_minima_pct,
     ROUND(max(margem_pct_vgv) * 100, 2) AS margem_maxima_pct,
-    ROUND(avg(indice_cobertura), 3) AS cobertura_media,
-    ROUND(avg(ltv_sobre_custo_construcao) * 100, 1) AS ltv_medio_pct,
+    ROUND({_mean4('indice_cobertura')}, 3) AS cobertura_media,
+    ROUND({_mean4('ltv_sobre_custo_construcao')} * 100, 1) AS ltv_medio_pct,
     ROUND(avg(prazo_obra_meses), 1) AS prazo_medio_meses
 FROM p
 GROUP BY cenario_viabilidade"""
 
-PORTFOLIO_BY_REGION_SQL = PROCESSED_PROPOSALS_CTE + """
+PORTFOLIO_BY_REGION_SQL = PROCESSED_PROPOSALS_CTE + f"""
 SELECT
     regiao_incc,
     count(*) AS qtd_propostas,
     count(DISTINCT uf_obra) AS qtd_ufs,
     count(DISTINCT cidade_obra) AS qtd_cidades,
-    ROUND(sum(vgv) / 1e6, 2) AS vgv_total_mm,
-    ROUND(avg(vgv) / 1e6, 2) AS vgv_medio_mm,
-    ROUND(sum(valor_financiamento_pretendido) / 1e6, 2) AS financiamento_total_mm,
-    ROUND(avg(margem_pct_vgv) * 100, 2) AS margem_media_pct,
-    ROUND(avg(indice_cobertura), 3) AS cobertura_media,
-    ROUND(avg(ltv_sobre_custo_construcao) * 100, 1) AS ltv_medio_pct,
+    ROUND({_money('vgv')} / 1e6, 2) AS vgv_total_mm,
+    ROUND({_money_mean('vgv')} / 1e6, 2) AS vgv_medio_mm,
+    ROUND({_money('valor_financiamento_pretendido')} / 1e6, 2) AS financiamento_total_mm,
+    ROUND({_mean4('margem_pct_vgv')} * 100, 2) AS margem_media_pct,
+    ROUND({_mean4('indice_cobertura')}, 3) AS cobertura_media,
+    ROUND({_mean4('ltv_sobre_custo_construcao')} * 100, 1) AS ltv_medio_pct,
     ROUND(avg(prazo_obra_meses), 1) AS prazo_medio_meses,
     CAST(count(*) FILTER (WHERE cenario_viabilidade = 'Inviável') AS BIGINT) AS qtd_inviaveis,
     CAST(count(*) FILTER (WHERE cenario_viabilidade = 'Apertado') AS BIGINT) AS qtd_apertados,
@@ -134,32 +150,32 @@ SELECT
 FROM p
 GROUP BY regiao_incc"""
 
-RISK_MATRIX_SQL = PROCESSED_PROPOSALS_CTE + """
+RISK_MATRIX_SQL = PROCESSED_PROPOSALS_CTE + f"""
 SELECT
     padrao_acabamento,
     cenario_viabilidade,
     count(*) AS qtd_propostas,
-    ROUND(sum(vgv) / 1e6, 2) AS vgv_total_mm,
-    ROUND(avg(area_construida_m2), 0) AS area_media_m2,
+    ROUND({_money('vgv')} / 1e6, 2) AS vgv_total_mm,
+    ROUND({_money_mean('area_construida_m2')}, 0) AS area_media_m2,
     ROUND(avg(qtd_unidades), 0) AS unidades_medias,
     ROUND(avg(total_pavimentos), 1) AS pavimentos_medios,
     ROUND(avg(vgv / NULLIF(qtd_unidades, 0)) / 1e3, 1) AS ticket_medio_unidade_mil,
-    ROUND(avg(margem_pct_vgv) * 100, 2) AS margem_media_pct,
-    ROUND(avg(indice_cobertura), 3) AS cobertura_media,
-    ROUND(avg(ltv_sobre_custo_construcao) * 100, 1) AS ltv_medio_pct,
+    ROUND({_mean4('margem_pct_vgv')} * 100, 2) AS margem_media_pct,
+    ROUND({_mean4('indice_cobertura')}, 3) AS cobertura_media,
+    ROUND({_mean4('ltv_sobre_custo_construcao')} * 100, 1) AS ltv_medio_pct,
     ROUND(avg(prazo_obra_meses), 1) AS prazo_medio_meses
 FROM p
 GROUP BY padrao_acabamento, cenario_viabilidade"""
 
-_MONTHLY_CTE = PROCESSED_PROPOSALS_CTE + """,
+_MONTHLY_CTE = PROCESSED_PROPOSALS_CTE + f""",
 monthly AS (
     SELECT
         CAST(date_trunc('month', data_proposta) AS DATE) AS mes_proposta,
         count(*) AS qtd_propostas,
-        ROUND(sum(vgv) / 1e6, 2) AS vgv_total_mm,
-        ROUND(sum(valor_financiamento_pretendido) / 1e6, 2) AS financiamento_total_mm,
-        ROUND(avg(margem_pct_vgv) * 100, 2) AS margem_media_pct,
-        ROUND(avg(indice_cobertura), 3) AS cobertura_media,
+        ROUND({_money('vgv')} / 1e6, 2) AS vgv_total_mm,
+        ROUND({_money('valor_financiamento_pretendido')} / 1e6, 2) AS financiamento_total_mm,
+        ROUND({_mean4('margem_pct_vgv')} * 100, 2) AS margem_media_pct,
+        ROUND({_mean4('indice_cobertura')}, 3) AS cobertura_media,
         CAST(count(*) FILTER (WHERE cenario_viabilidade = 'Viável') AS BIGINT) AS qtd_viaveis,
         CAST(count(*) FILTER (WHERE cenario_viabilidade = 'Apertado') AS BIGINT) AS qtd_apertados,
         CAST(count(*) FILTER (WHERE cenario_viabilidade = 'Inviável') AS BIGINT) AS qtd_inviaveis
@@ -174,13 +190,13 @@ SELECT *,
         AS vgv_acumulado_mm
 FROM monthly"""
 
-KPI_SUMMARY_SQL = PROCESSED_PROPOSALS_CTE + """
+KPI_SUMMARY_SQL = PROCESSED_PROPOSALS_CTE + f"""
 SELECT
     cenario_viabilidade,
     count(*) AS propostas,
-    ROUND(avg(margem_pct_vgv) * 100, 1) AS margem_media_pct,
-    ROUND(avg(indice_cobertura), 3) AS cobertura_media,
-    ROUND(avg(ltv_sobre_custo_construcao) * 100, 1) AS ltv_medio_pct,
+    ROUND({_mean4('margem_pct_vgv')} * 100, 1) AS margem_media_pct,
+    ROUND({_mean4('indice_cobertura')}, 3) AS cobertura_media,
+    ROUND({_mean4('ltv_sobre_custo_construcao')} * 100, 1) AS ltv_medio_pct,
     ROUND(avg(prazo_obra_meses), 1) AS prazo_medio_meses
 FROM p
 GROUP BY cenario_viabilidade"""
@@ -190,8 +206,8 @@ SELECT cenario_viabilidade, count(*) AS qtd_propostas,
     ROUND(CAST(count(*) AS DOUBLE) * 100.0 / CAST(sum(count(*)) OVER () AS DOUBLE), 1) AS pct_carteira
 FROM p GROUP BY cenario_viabilidade"""
 
-DASHBOARD_VGV_BY_REGION_SQL = PROCESSED_PROPOSALS_CTE + """
-SELECT regiao_incc, ROUND(sum(vgv) / 1e6, 2) AS vgv_total_mm
+DASHBOARD_VGV_BY_REGION_SQL = PROCESSED_PROPOSALS_CTE + f"""
+SELECT regiao_incc, ROUND({_money('vgv')} / 1e6, 2) AS vgv_total_mm
 FROM p GROUP BY regiao_incc"""
 
 DASHBOARD_CUMULATIVE_VGV_SQL = _MONTHLY_CTE + """
@@ -201,8 +217,8 @@ SELECT mes_proposta,
         AS vgv_acumulado_mm
 FROM monthly"""
 
-DASHBOARD_MARGIN_BY_SCENARIO_SQL = PROCESSED_PROPOSALS_CTE + """
-SELECT cenario_viabilidade, ROUND(avg(margem_pct_vgv) * 100, 2) AS margem_media_pct
+DASHBOARD_MARGIN_BY_SCENARIO_SQL = PROCESSED_PROPOSALS_CTE + f"""
+SELECT cenario_viabilidade, ROUND({_mean4('margem_pct_vgv')} * 100, 2) AS margem_media_pct
 FROM p GROUP BY cenario_viabilidade"""
 
 SCENARIO_PROFILE_SQL = """
@@ -226,14 +242,14 @@ FROM propostas_raw
 WHERE cenario_viabilidade IS NOT NULL
 GROUP BY cenario_viabilidade"""
 
-PORTFOLIO_BY_CITY_SQL = PROCESSED_PROPOSALS_CTE + """,
+PORTFOLIO_BY_CITY_SQL = PROCESSED_PROPOSALS_CTE + f""",
 cities AS (
     SELECT regiao_incc, uf_obra, cidade_obra,
            count(*) AS qtd_propostas,
            sum(CAST(vgv AS DECIMAL(38, 6))) AS vgv_sum,
-           ROUND(sum(valor_financiamento_pretendido) / 1e6, 2) AS financiamento_total_mm,
-           ROUND(avg(margem_pct_vgv) * 100, 2) AS margem_media_pct,
-           ROUND(avg(ltv_sobre_custo_construcao) * 100, 1) AS ltv_medio_pct,
+           ROUND({_money('valor_financiamento_pretendido')} / 1e6, 2) AS financiamento_total_mm,
+           ROUND({_mean4('margem_pct_vgv')} * 100, 2) AS margem_media_pct,
+           ROUND({_mean4('ltv_sobre_custo_construcao')} * 100, 1) AS ltv_medio_pct,
            CAST(count(*) FILTER (WHERE cenario_viabilidade = 'Inviável') AS BIGINT) AS qtd_inviaveis
     FROM p GROUP BY 1, 2, 3
 )
