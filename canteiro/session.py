@@ -65,6 +65,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(spark: SparkSession, df):
-    """Compute ``df`` once into the shared checkpoint folder, cutting lineage."""
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once into a new folder of the shared checkpoint folder
+    and read it back, cutting lineage.
+
+    A Parquet write is one job (a reliable RDD checkpoint runs a second one
+    to write), stays columnar, and gives the optimizer the exact size of the
+    result for later join choices.
+    """
+    path = new_work_dir(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
