@@ -126,6 +126,10 @@ def series_quality_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return qc.series_quality_by_series(*_ps_catalog(spark, data_dir))
 
 
+def series_observation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qc.series_observation_coverage(*_ps_catalog(spark, data_dir))
+
+
 def series_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.series_payloads(_payloads(spark, data_dir))
 

@@ -138,3 +138,16 @@ def test_catalog_rules(spark):
 def test_status_labels(spark):
     df = spark.createDataFrame([(0,), (1,)], "violation_count long")
     assert [r.s for r in df.select(qc.status().alias("s")).collect()] == ["PASS", "FAIL"]
+
+
+def test_observation_coverage_by_hand(spark):
+    catalog = catalog_df(spark, [(11, "selic_diaria", "x", "01/01/2023", "31/01/2023", "daily"),
+                                 (433, "ipca_mensal", "x", "01/01/2023", "31/03/2023", "monthly")])
+    series = {11: [("02/01/2023", "0.05"), ("03/01/2023", "0,05"), ("07/01/2023", "0.05"),
+                   ("04/01/2023", None)],
+              433: [("01/01/2023", "0.5"), ("01/03/2023", "0.2")]}
+    ps = _processed(spark, snapshots_df(spark, snapshot_rows(series)), catalog)
+    got = sorted((r.series_code, r.reference_month.month, r.expected_dates, r.observed_dates,
+                  r.missing_dates) for r in qc.series_observation_coverage(ps, catalog).collect())
+    # January 2023 has 22 weekdays; the 7th is a Saturday; a null value is not an observation
+    assert got == [(11, 1, 22, 3, 20), (433, 1, 1, 1, 0), (433, 2, 1, 0, 1), (433, 3, 1, 1, 0)]
