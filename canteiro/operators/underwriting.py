@@ -128,19 +128,39 @@ def weight_bounds(categories: DataFrame, label: str, weight: str) -> DataFrame:
     )
 
 
+def _slots(categories: int) -> int:
+    """Slots of [0, 1) for locating a draw: a few per category, at least 1024."""
+    return max(1024, 4 * categories)
+
+
 def assign_weighted(drafts: DataFrame, column: str, categories: DataFrame, label: str,
                     weight: str, seed: int, key: str = "id_rascunho") -> DataFrame:
     """Fill nulls of ``column`` with a category drawn in proportion to its weight.
 
     The draw for a row is a uniform number hashed from seed, key and column
-    name, located in the categories' cumulative weight intervals (a range
-    join against the broadcast registry). It depends only on seed and key.
-    Present values are kept unchanged.
+    name; it depends only on those. The draw is located among the
+    categories' cumulative weight intervals with an equi-join on a slot of
+    [0, 1): each category is listed once per slot its interval touches, and
+    the interval test on the joined rows picks the one category containing
+    the draw, so there is no range join and no pairing of rows. The slot
+    table (about ``slots + categories`` rows) is broadcast when its size is
+    within the bound, else joined by an ordinary shuffle. Present values are
+    kept unchanged.
     """
-    bounds = broadcast_checked(weight_bounds(categories, label, weight), label)
-    u = unit_uniform(seed, key, column)
-    missing = drafts.filter(F.col(column).isNull()).withColumn("_u", u)
-    drawn = (missing.join(bounds, (F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi")))
+    bounds = weight_bounds(categories, label, weight)
+    n_slots = _slots(bounds.count())
+    top = F.lit(n_slots - 1)
+    by_slot = bounds.select(
+        "_label", "_lo", "_hi",
+        F.explode(F.sequence(F.floor(F.col("_lo") * n_slots),
+                             F.least(F.floor(F.least(F.col("_hi"), F.lit(1.0)) * n_slots), top)))
+        .alias("_slot"))
+    by_slot = broadcast_checked(by_slot, label)
+    missing = (drafts.filter(F.col(column).isNull())
+               .withColumn("_u", unit_uniform(seed, key, column))
+               .withColumn("_slot", F.least(F.floor(F.col("_u") * n_slots), top)))
+    drawn = (missing.join(by_slot, "_slot")
+             .filter((F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi")))
              .select(*[F.col("_label").alias(c) if c == column else F.col(c) for c in drafts.columns]))
     return drafts.filter(F.col(column).isNotNull()).unionByName(drawn)
 
