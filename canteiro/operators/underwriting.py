@@ -26,7 +26,7 @@ MIN_FLOORS = 2
 DAYS_PER_PLANNED_MONTH = 30
 
 
-def broadcast_checked(dim: DataFrame, name: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_checked(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint ``dim`` for broadcast after proving it has at most ``max_rows`` rows.
 
     Beyond the bound the frame is returned unhinted and the optimizer plans
@@ -45,7 +45,7 @@ def enrich_location(drafts: DataFrame, cities: DataFrame, key: str = "id_rascunh
     key modulo 1000, ``NNNNN-NNN``.
     """
     registry = broadcast_checked(
-        cities.select("cidade_obra", "uf_obra", "regiao_incc", "cep_prefixo_min"), "cidades")
+        cities.select("cidade_obra", "uf_obra", "regiao_incc", "cep_prefixo_min"))
     joined = drafts.join(registry, "cidade_obra", "left")
     cep = F.when(F.col("cep_prefixo_min").isNotNull(), postal_code("cep_prefixo_min", key))
     return joined.select(*drafts.columns, "uf_obra", "regiao_incc", cep.alias("cep"))
@@ -57,7 +57,7 @@ def size_projects(drafts: DataFrame, standards: DataFrame) -> DataFrame:
     Half-to-even rounding. Drafts with a null area or a standard not found
     exactly in the registry give no row.
     """
-    caps = broadcast_checked(standards.select("padrao_acabamento", "teto_pavimentos"), "padroes")
+    caps = broadcast_checked(standards.select("padrao_acabamento", "teto_pavimentos"))
     units = F.greatest(F.lit(float(MIN_UNITS)),
                        round_half_even(F.col("area_construida_m2") / F.col("area_unidade_m2"), 0)
                        ).cast("long")
@@ -155,7 +155,7 @@ def assign_weighted(drafts: DataFrame, column: str, categories: DataFrame, label
         F.explode(F.sequence(F.floor(F.col("_lo") * n_slots),
                              F.least(F.floor(F.least(F.col("_hi"), F.lit(1.0)) * n_slots), top)))
         .alias("_slot"))
-    by_slot = broadcast_checked(by_slot, label)
+    by_slot = broadcast_checked(by_slot)
     missing = (drafts.filter(F.col(column).isNull())
                .withColumn("_u", unit_uniform(seed, key, column))
                .withColumn("_slot", F.least(F.floor(F.col("_u") * n_slots), top)))
