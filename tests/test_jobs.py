@@ -302,3 +302,14 @@ def test_loose_files_newest_by_modification_time(spark, scratch):
     os.utime(f"{folder}/notes.json", (3000, 3000))
     odd = pl.read_payload_folder(spark, f"{scratch}/landing").filter("caminho like '%notes.json'").first()
     assert odd.series_code is None and odd.extraction_timestamp == "19700101_005000"
+
+
+def test_command_line_jobs(spark, small_dir, scratch):
+    from canteiro.__main__ import main
+    assert main(["land-drafts", small_dir, f"{scratch}/landing"]) == 0
+    assert main(["portfolio", f"{scratch}/landing", f"{scratch}/wh"]) == 0
+    url = f"jdbc:derby:memory:cli{uuid.uuid4().hex};create=true"
+    assert main(["export", f"{scratch}/wh", url, "--driver", "org.apache.derby.jdbc.EmbeddedDriver"]) == 0
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    assert spark.read.jdbc(url, '"public".processed_empreendimentos', properties=props).count() == \
+        spark.table(jobs.PROCESSED_TABLE).count()
