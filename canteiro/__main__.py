@@ -1,4 +1,5 @@
-"""Run a publishing job: ``spark-submit -m canteiro <job> ...`` or ``python -m canteiro``.
+"""Run a publishing job: ``python -m canteiro <job> ...``, or
+``spark-submit canteiro/__main__.py <job> ...`` with the package on the path.
 
 Jobs:
   portfolio    RAW_PATH WAREHOUSE                 processed proposals and the four portfolio tables

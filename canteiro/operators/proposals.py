@@ -69,7 +69,8 @@ def latest_per_key(df: DataFrame, key: str, order_by: str) -> DataFrame:
     times (a hot id, mass re-landings) costs one row per task instead of a
     single skewed partition. Differing rows that tie on ``order_by`` are
     settled by comparing the rows themselves, so reruns pick the same one.
-    Rows with a null key are dropped.
+    Rows with a null key are dropped. (A row-valued maximum is aggregated
+    by sorting, which spills gracefully; the later aggregates are hashed.)
     """
     cols = df.columns
     rest = [c for c in cols if c != order_by]
