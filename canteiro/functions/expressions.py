@@ -53,12 +53,21 @@ def first_of_month(c: ColumnOrName) -> Column:
     return F.trunc(_col(c), "month")
 
 
-def parse_day_first(c: ColumnOrName) -> Column:
+def _fail_unparsable(text: Column, parsed: Column, what: str, context: Column | None) -> Column:
+    """``parsed``, or a query failure naming the text when non-null text did not parse."""
+    where = [F.lit(" in "), context.cast("string")] if context is not None else []
+    message = F.concat(F.lit(f"unparsable {what} '"), text, F.lit("'"), *where)
+    return F.when(text.isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
+
+
+def parse_day_first(c: ColumnOrName, context: Column | None = None) -> Column:
     """Parse ``d/M/yyyy`` text (one- or two-digit day and month).
 
-    Under ANSI mode a non-null text that is not such a date fails the query.
+    A non-null text that is not such a date (``31/02/2023``) fails the query
+    with a message naming the text and, when given, the ``context`` value.
     """
-    return F.to_date(_col(c), "d/M/yyyy")
+    text = _col(c)
+    return _fail_unparsable(text, F.try_to_date(text, "d/M/yyyy"), "date", context)
 
 
 def try_parse_day_first_strict(c: ColumnOrName) -> Column:
@@ -66,12 +75,14 @@ def try_parse_day_first_strict(c: ColumnOrName) -> Column:
     return F.try_to_timestamp(_col(c), F.lit("dd/MM/yyyy")).cast("date")
 
 
-def decimal_text(c: ColumnOrName) -> Column:
+def decimal_text(c: ColumnOrName, context: Column | None = None) -> Column:
     """Decimal text with a point or a comma as separator, as a double.
 
-    No thousands separators: ``1.234,56`` fails the query under ANSI mode.
+    No thousands separators: ``1.234,56`` fails the query with a message
+    naming the text and, when given, the ``context`` value.
     """
-    return F.translate(_col(c), ",", ".").cast("double")
+    text = _col(c)
+    return _fail_unparsable(text, F.translate(text, ",", ".").try_cast("double"), "value", context)
 
 
 def postal_code(prefix: ColumnOrName, key: ColumnOrName) -> Column:

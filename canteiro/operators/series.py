@@ -95,13 +95,15 @@ def normalize_series(raw_series: DataFrame) -> DataFrame:
     """Typed long-format series: day-first dates, decimal-comma values.
 
     No filter and no deduplication. One unparsable date or value fails the
-    query (ANSI parsing), so a bad landing never publishes half-typed data.
+    query, naming the text and the series, so a bad landing never publishes
+    half-typed data.
     """
+    where = F.concat(F.lit("series "), F.col("series_code").cast("string"))
     return raw_series.select(
-        parse_day_first("data").alias("reference_date"),
+        parse_day_first("data", where).alias("reference_date"),
         "series_code",
         "series_name",
-        decimal_text("valor").alias("value"),
+        decimal_text("valor", where).alias("value"),
         "source",
         "frequency",
     )

@@ -68,7 +68,7 @@ def test_empty_tables(spark):
 @pytest.mark.parametrize("bad", [("01/03/2023", "1.234,56"), ("31/02/2023", "0.1")])
 def test_unparsable_text_fails(spark, bad):
     series = {**SERIES, 433: SERIES[433] + [bad]}
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="series 433"):
         _processed(spark, snapshots_df(spark, snapshot_rows(series))).collect()
 
 
