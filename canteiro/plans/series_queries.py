@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from canteiro.operators import quality as qc
 from canteiro.operators import series as sr
 from canteiro.sources import payloads as pl
-from canteiro.session import materialize
+from canteiro.session import materialize, new_work_dir
 from canteiro.sources.tables import read_table
 
 
@@ -144,7 +144,10 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pl.land_series_rows(_payloads(spark, data_dir), _catalog(spark, data_dir))
+    """Land the payload files in a new snapshot store and return its rows."""
+    store = new_work_dir(spark, "snapshot-store")
+    pl.land_payload_files(spark, _payloads(spark, data_dir), _catalog(spark, data_dir), store)
+    return pl.read_snapshot_store(spark, store)
 
 
 def processed_from_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
