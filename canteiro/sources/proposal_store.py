@@ -124,12 +124,13 @@ def commit_batch(spark: SparkSession, prepared: PreparedBatch, store_dir: str,
                                    ["id_proposta", "ingested_at"], "left_semi")
     bad = pr.identity_violation_rows(
         pr.with_credit_kpis(pr.type_proposals(pr.eligible_proposals(changed.drop(_BUCKET)))))
+    if on_violation == "record":
+        bad = materialize(spark, bad.withColumn("recorded_at", F.current_timestamp()))
     n_bad = bad.count()
     if n_bad and on_violation == "fail":
         raise ValueError(f"{n_bad} merged proposals break cost + margin = VGV; batch not applied")
     if n_bad:
-        (bad.withColumn("recorded_at", F.current_timestamp())
-         .write.mode("append").parquet(_violations_path(store_dir)))
+        bad.write.mode("append").parquet(_violations_path(store_dir))
     # Rows of a bucket are grouped into few files; adaptive execution splits a
     # bucket that grows too large for one task instead of funnelling it.
     (prepared.merged.hint("rebalance", _BUCKET).write.mode("overwrite")
