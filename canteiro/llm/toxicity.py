@@ -39,11 +39,10 @@ class ToxicityModel:
 
 
 def hashed_terms(text: Column) -> Column:
-    """Hashes of a text's words and of their beginnings, with repeats."""
+    """Hashes of a text's distinct words and of their beginnings."""
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), F.lit(0))
-    hashed = [F.transform(words, lambda w: F.xxhash64(w))]
-    hashed += [F.transform(words, lambda w, n=n: F.xxhash64(F.lit(n), F.substring(w, 1, n))) for n in BEGINNINGS]
-    return F.concat(*hashed)
+    return F.flatten(F.transform(F.array_distinct(words), lambda word: F.array(
+        F.xxhash64(word), *[F.xxhash64(F.lit(n), F.substring(word, 1, n)) for n in BEGINNINGS])))
 
 
 def present(terms: np.ndarray, hashes: np.ndarray) -> np.ndarray:
