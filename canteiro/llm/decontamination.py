@@ -26,11 +26,12 @@ BROADCAST_WINDOWS = 2_000_000
 def typed_words(text: Column) -> Column:
     """The words of a text in lower case. A name (capital letter inside a
     sentence), number or unit starts with the character of its type."""
-    named = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;:] )\p{Lu}", NAME + "$0")
-    numbered = F.regexp_replace(named, r"(?<![\p{L}\p{N}.,])[0-9]", NUMBER + "$0")
-    united = F.regexp_replace(numbered, rf"(?<=[0-9] ?)(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f" {UNIT}$0")
-    return F.regexp_extract_all(
-        F.lower(united), F.lit(rf"{NUMBER}[0-9]+(?:[.,][0-9]+)*|[\p{{L}}\p{{N}}{NAME}{UNIT}]+"), F.lit(0))
+    named = F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll}\p{N},;:] .)", NAME + "$0")
+    numbered = F.regexp_replace(named, r"[0-9](?<![\p{L}\p{N}.,].)", NUMBER + "$0")
+    united = F.regexp_replace(numbered, rf"([0-9] ?)({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"$1 {UNIT}$2")
+    typed = F.when(text.rlike("[0-9]"), united).otherwise(named)
+    word = rf"[\p{{L}}{NAME}{UNIT}][\p{{L}}\p{{N}}]*|{NUMBER}[0-9]+(?:[.,][0-9]+)*|\p{{N}}[\p{{L}}\p{{N}}]*"
+    return F.regexp_extract_all(F.lower(typed), F.lit(word), F.lit(0))
 
 
 def template(words: Column) -> Column:
