@@ -44,11 +44,9 @@ def spark() -> SparkSession:
     builder = SparkSession.builder.master("local[*]").appName("canteiro-tests")
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", "8")
-    session = builder.getOrCreate()
+    session = (builder.config("spark.sql.shuffle.partitions", "8")
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="canteiro-ckpt-")).getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="canteiro-ckpt-"))
     yield session
 
 
