@@ -164,7 +164,7 @@ class SumOfSquaresPacker:
 
 
 def pack_pieces(pieces: DataFrame, length_col: str = "length", capacity: int = 1024,
-                rows_per_task: int = 1_000_000) -> DataFrame:
+                rows_per_task: int = 100_000) -> DataFrame:
     """Give every row a ``sequence_id`` and its ``offset`` in that sequence.
 
     Rows are spread evenly over ``count / rows_per_task`` tasks and each task
