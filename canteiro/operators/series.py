@@ -28,9 +28,6 @@ CONSTRUCTION_INFLATION_CODE = 192
 
 SOURCE_LABEL = "BACEN_SGS"
 
-# Names listed when a run fails for missing series (the count is always given).
-_MAX_NAMED = 20
-
 
 def series_catalog(catalog_raw: DataFrame) -> DataFrame:
     """The configured series as a relation with a parsed inclusive date range.
@@ -48,18 +45,17 @@ def series_catalog(catalog_raw: DataFrame) -> DataFrame:
 
 
 def require_configured(catalog: DataFrame, present: DataFrame, what: str) -> None:
-    """Fail naming every configured series (up to a limit) absent from ``present``.
+    """Fail naming every configured series absent from ``present``.
 
-    ``present`` holds a ``series_code`` column. Only the missing codes reach
-    the driver, and at most ``_MAX_NAMED`` of them.
+    ``present`` holds a ``series_code`` column. Only the missing series reach
+    the driver, never more than the catalog configures.
     """
     missing = (catalog.select(F.col("code").alias("series_code"), F.col("name"))
-               .join(present.select("series_code").distinct(), "series_code", "left_anti"))
-    shown = missing.orderBy("series_code").limit(_MAX_NAMED + 1).collect()
-    if shown:
-        names = ", ".join(f"{r.series_code} ({r.name})" for r in shown[:_MAX_NAMED])
-        more = "" if len(shown) <= _MAX_NAMED else f" and {missing.count() - _MAX_NAMED} more"
-        raise ValueError(f"configured series without {what}: {names}{more}")
+               .join(present.select("series_code").distinct(), "series_code", "left_anti")
+               .orderBy("series_code").collect())
+    if missing:
+        names = ", ".join(f"{r.series_code} ({r.name})" for r in missing)
+        raise ValueError(f"configured series without {what}: {names}")
 
 
 def latest_snapshot_rows(snapshots: DataFrame, catalog_raw: DataFrame,
@@ -189,9 +185,10 @@ def snapshot_revisions(snapshots: DataFrame) -> DataFrame:
                   F.max(F.when(F.col("_rank") == 2, F.col("extraction_timestamp")))
                   .alias("previous_extraction"))
              .filter(F.col("previous_extraction").isNotNull()))
-    tagged = (snapshots.join(pairs, "series_code")
-              .filter(F.col("extraction_timestamp").isin(F.col("latest_extraction"),
-                                                         F.col("previous_extraction")))
+    # one row per snapshot compared, so the join on series and stamp prunes older ones
+    compared = pairs.withColumn("extraction_timestamp",
+                                F.explode(F.array("latest_extraction", "previous_extraction")))
+    tagged = (snapshots.join(compared, ["series_code", "extraction_timestamp"])
               .select("series_code",
                       parse_day_first("data").alias("reference_date"),
                       decimal_text("valor").alias("value"),

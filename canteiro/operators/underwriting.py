@@ -120,11 +120,12 @@ def weight_bounds(categories: DataFrame, label: str, weight: str) -> DataFrame:
     everything = Window.partitionBy()
     cum = F.sum("_w").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     total = F.sum("_w").over(everything)
-    last = F.row_number().over(ordered) == F.count(F.lit(1)).over(everything)
-    return positive.select(
+    upper = positive.withColumn("_hi", cum / total).withColumn("_next", F.lead("_label").over(ordered))
+    # a lower bound is the previous upper bound itself, so intervals neither gap nor overlap
+    return upper.select(
         "_label",
-        ((cum - F.col("_w")) / total).alias("_lo"),
-        F.when(last, F.lit(float("inf"))).otherwise(cum / total).alias("_hi"),
+        F.coalesce(F.lag("_hi").over(ordered), F.lit(0.0)).alias("_lo"),
+        F.when(F.col("_next").isNull(), F.lit(float("inf"))).otherwise(F.col("_hi")).alias("_hi"),
     )
 
 
@@ -145,7 +146,8 @@ def assign_weighted(drafts: DataFrame, column: str, categories: DataFrame, label
     the draw, so there is no range join and no pairing of rows. The slot
     table (about ``slots + categories`` rows) is broadcast when its size is
     within the bound, else joined by an ordinary shuffle. Present values are
-    kept unchanged.
+    kept unchanged, and the drafts are read once. Without any positive weight
+    missing values stay null.
     """
     bounds = weight_bounds(categories, label, weight)
     n_slots = _slots(bounds.count())
@@ -156,13 +158,11 @@ def assign_weighted(drafts: DataFrame, column: str, categories: DataFrame, label
                              F.least(F.floor(F.least(F.col("_hi"), F.lit(1.0)) * n_slots), top)))
         .alias("_slot"))
     by_slot = broadcast_checked(by_slot)
-    missing = (drafts.filter(F.col(column).isNull())
-               .withColumn("_u", unit_uniform(seed, key, column))
-               .withColumn("_slot", F.least(F.floor(F.col("_u") * n_slots), top)))
-    drawn = (missing.join(by_slot, "_slot")
-             .filter((F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi")))
-             .select(*[F.col("_label").alias(c) if c == column else F.col(c) for c in drafts.columns]))
-    return drafts.filter(F.col(column).isNotNull()).unionByName(drawn)
+    drawn = (drafts.withColumn("_u", F.when(F.col(column).isNull(), unit_uniform(seed, key, column)))
+             .withColumn("_at", F.least(F.floor(F.col("_u") * n_slots), top)))
+    found = ((F.col("_at") == F.col("_slot")) & (F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi")))
+    return drawn.join(by_slot, found, "left").select(
+        *[F.coalesce(c, "_label").alias(c) if c == column else F.col(c) for c in drafts.columns])
 
 
 def assign_city_and_scenario(drafts: DataFrame, cities: DataFrame, scenarios: DataFrame,

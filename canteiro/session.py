@@ -22,6 +22,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -65,13 +66,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(spark: SparkSession, df):
-    """Compute ``df`` once into a new folder of the shared checkpoint folder
-    and read it back, cutting lineage.
+    """Compute ``df`` once into the shared checkpoint folder, cutting lineage.
 
-    A Parquet write is one job (a reliable RDD checkpoint runs a second one
-    to write), stays columnar, and gives the optimizer the exact size of the
-    result for later join choices.
+    Spark removes the copy once nothing refers to the result any more
+    (``spark.cleaner.referenceTracking.cleanCheckpoints``).
     """
-    path = new_work_dir(spark, "materialized")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    checkpoint_root(spark)
+    return df.checkpoint()
+
+
+def remove_new_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the calling job created itself in this run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
