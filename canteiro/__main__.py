@@ -5,6 +5,8 @@ Jobs:
   portfolio    RAW_PATH WAREHOUSE                 processed proposals and the four portfolio tables
   rates        PAYLOADS CATALOG STORE WAREHOUSE   snapshot store, series tables, macro table, quality report
   export       WAREHOUSE JDBC_URL [--driver CLASS] replace the five serving tables in the target database
+  rebuild-portfolio WAREHOUSE                      portfolio tables from the published proposals
+  check-rates  CATALOG WAREHOUSE                  quality checks on the published rate tables
   land-drafts  DATA_DIR TARGET [--seed N]          underwrite drafts and land them as raw proposals
 """
 
@@ -13,6 +15,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from canteiro.schemas import SERIES_CATALOG
 from canteiro.session import build_session
 
 
@@ -33,6 +36,11 @@ def _parser() -> argparse.ArgumentParser:
     e.add_argument("--driver", default=None)
     e.add_argument("--user", default=None)
     e.add_argument("--password", default=None)
+    b = jobs.add_parser("rebuild-portfolio", help="portfolio tables from the published proposals")
+    b.add_argument("warehouse")
+    c = jobs.add_parser("check-rates", help="quality checks on the published rate tables")
+    c.add_argument("catalog")
+    c.add_argument("warehouse")
     d = jobs.add_parser("land-drafts", help="underwrite drafts and land them as raw proposals")
     d.add_argument("data_dir")
     d.add_argument("target")
@@ -52,14 +60,18 @@ def main(argv: list[str] | None = None) -> int:
                                  args.warehouse).show(truncate=False)
     elif args.job == "export":
         from canteiro.sources.serving import SERVING_TABLES, export_tables
+        from canteiro.sources.warehouse import register_published
 
-        for name in SERVING_TABLES:
-            if not spark.catalog.tableExists(name):
-                spark.catalog.createTable(name, path=f"{args.warehouse.rstrip('/')}/{name}",
-                                          source="parquet")
+        register_published(spark, args.warehouse, SERVING_TABLES)
         props = {k: v for k, v in {"driver": args.driver, "user": args.user,
                                    "password": args.password}.items() if v}
         export_tables(spark, args.url, props).show(truncate=False)
+    elif args.job == "rebuild-portfolio":
+        for name, table in jobs.rebuild_portfolio_tables(spark, args.warehouse).items():
+            print(name, table.count())
+    elif args.job == "check-rates":
+        catalog = spark.read.schema(SERIES_CATALOG).parquet(args.catalog)
+        jobs.validate_published_rates(spark, catalog, args.warehouse).show(truncate=False)
     elif args.job == "land-drafts":
         from canteiro.plans import underwriting_queries
 

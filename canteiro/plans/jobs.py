@@ -18,7 +18,7 @@ from canteiro.operators import series as sr
 from canteiro.operators.underwriting import as_raw_landing
 from canteiro.schemas import PAYLOAD_FILES, RAW_PROPOSALS, SERIES_CATALOG
 from canteiro.sources import payloads as pl
-from canteiro.sources.warehouse import GateFailed, publish_table, require_tables
+from canteiro.sources.warehouse import GateFailed, publish_table, register_published, require_tables
 
 PROCESSED_TABLE = "processed_empreendimentos"
 REJECTED_TABLE = "quarantine_propostas"
@@ -33,20 +33,34 @@ PROCESSED_SERIES_TABLE = "processed_bacen_series"
 MACRO_TABLE = "analytics_macro_indicators"
 QUALITY_TABLE = "data_quality_report"
 
-# How many offending ids a failed identity gate names.
+# Processed proposals that break cost + margin = VGV, replaced by every run.
+VIOLATIONS_TABLE = "violacoes_identidade"
+
+# How many offending ids a failed identity gate names; the table has them all.
 _IDS_SHOWN = 5
 
 
-def identity_gate(tolerance: float = pr.IDENTITY_TOLERANCE):
-    """Fail when any processed row breaks cost + margin = VGV beyond ``tolerance``."""
+def check_choice(value: str, choices: tuple[str, str]) -> None:
+    if value not in choices:
+        raise ValueError(f"expected one of {choices}, not {value!r}")
+
+
+def identity_gate(spark: SparkSession, warehouse_dir: str, on_violation: str = "fail",
+                  tolerance: float = pr.IDENTITY_TOLERANCE):
+    """Write every processed row that breaks cost + margin = VGV beyond
+    ``tolerance`` to the violations table, then fail if there is any, unless
+    ``on_violation`` is ``"record"``."""
+    check_choice(on_violation, ("fail", "record"))
+
     def gate(processed: DataFrame) -> None:
-        bad = pr.identity_violation_rows(processed, tolerance)
+        bad = publish_table(spark, pr.identity_violation_rows(processed, tolerance), VIOLATIONS_TABLE,
+                            warehouse_dir, may_be_empty=True)
         n = bad.count()
-        if n:
+        if n and on_violation == "fail":
             ids = [r.id_proposta for r in bad.select("id_proposta").limit(_IDS_SHOWN).collect()]
-            raise GateFailed(f"{n} proposals break cost + margin = VGV by more than "
-                             f"{tolerance}: {', '.join(map(str, ids))}"
-                             f"{' ...' if n > _IDS_SHOWN else ''}; nothing was published")
+            raise GateFailed(f"{n} proposals break cost + margin = VGV by more than {tolerance}, "
+                             f"among them {', '.join(map(str, ids))}; all are in {VIOLATIONS_TABLE}, "
+                             "and nothing else was published")
     return gate
 
 
@@ -75,29 +89,70 @@ def read_raw_proposals(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_PROPOSALS).parquet(path)
 
 
-def run_portfolio_job(spark: SparkSession, raw_path: str, warehouse_dir: str) -> DataFrame:
+def publish_processed(spark: SparkSession, raw: DataFrame, warehouse_dir: str,
+                      on_violation: str = "fail") -> DataFrame:
+    """Publish the processed proposals of ``raw`` behind the identity gate."""
+    return publish_table(spark, pr.processed_proposals(raw), PROCESSED_TABLE, warehouse_dir,
+                         gates=(identity_gate(spark, warehouse_dir, on_violation),))
+
+
+def publish_portfolio_tables(spark: SparkSession, processed: DataFrame, warehouse_dir: str) -> dict[str, DataFrame]:
+    """Replace the four portfolio tables from processed proposals."""
+    return {name: publish_table(spark, build(processed), name, warehouse_dir, audit=True)
+            for name, build in PORTFOLIO_TABLES.items()}
+
+
+def rebuild_portfolio_tables(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
+    """Rebuild the four portfolio tables from the published processed table.
+
+    The raw landing is not read. Fails naming the processed table if it was
+    never published, before anything is written.
+    """
+    register_published(spark, warehouse_dir, [PROCESSED_TABLE])
+    require_tables(spark, [PROCESSED_TABLE])
+    return publish_portfolio_tables(spark, spark.table(PROCESSED_TABLE), warehouse_dir)
+
+
+def run_portfolio_job(spark: SparkSession, raw_path: str, warehouse_dir: str,
+                      on_violation: str = "fail") -> DataFrame:
     """Raw proposals to the processed table and the four portfolio tables.
 
-    Gates (non-empty, identity) run on the materialised processed rows before
-    any table is written, so a failed run leaves earlier tables intact. Raw
-    rows that fail eligibility are then written, with their reason, to the
-    quarantine table. The four portfolio tables are built from the published
-    processed table, read back, not recomputed from raw. Returns the
-    per-scenario KPI summary.
+    Gates (non-empty, identity) run on the written processed rows before any
+    table is switched, so a failed run leaves earlier tables intact; with
+    ``on_violation="record"`` rows that break the identity are only listed in
+    the violations table. Raw rows that fail eligibility are written, with
+    their reason, to the quarantine table. The four portfolio tables are built
+    from the published processed rows. Returns the per-scenario KPI summary.
     """
     raw = read_raw_proposals(spark, raw_path)
-    published = publish_table(spark, pr.processed_proposals(raw), PROCESSED_TABLE, warehouse_dir,
-                              gates=(identity_gate(),))
-    rejected = pr.rejected_proposals(raw)
-    (rejected.write.mode("overwrite").format("parquet")
-     .option("path", f"{warehouse_dir.rstrip('/')}/{REJECTED_TABLE}").saveAsTable(REJECTED_TABLE))
-    for name, build in PORTFOLIO_TABLES.items():
-        publish_table(spark, build(published), name, warehouse_dir, audit=True)
+    published = publish_processed(spark, raw, warehouse_dir, on_violation)
+    publish_table(spark, pr.rejected_proposals(raw), REJECTED_TABLE, warehouse_dir, may_be_empty=True)
+    publish_portfolio_tables(spark, published, warehouse_dir)
     return pf.kpi_summary(published)
 
 
+def validate_published_rates(spark: SparkSession, catalog: DataFrame, warehouse_dir: str,
+                             on_failed_checks: str = "fail") -> DataFrame:
+    """Run all eight checks on the published rate tables and publish the report.
+
+    Fails naming every absent table before any check. After the report is
+    written, fails once naming all failed checks, unless ``on_failed_checks``
+    is ``"report"``. Returns the report.
+    """
+    check_choice(on_failed_checks, ("fail", "report"))
+    tables = [PROCESSED_SERIES_TABLE, MACRO_TABLE]
+    register_published(spark, warehouse_dir, tables)
+    require_tables(spark, tables)
+    report = publish_table(spark, qc.quality_report(*map(spark.table, tables), catalog), QUALITY_TABLE,
+                           warehouse_dir, audit=True).drop("created_at")
+    failed = qc.failed_checks(report.collect())
+    if failed and on_failed_checks == "fail":
+        raise ValueError(f"data-quality checks failed: {', '.join(failed)}")
+    return report
+
+
 def run_macro_rates_job(spark: SparkSession, payloads_path: str, catalog_path: str,
-                        store_dir: str, warehouse_dir: str) -> DataFrame:
+                        store_dir: str, warehouse_dir: str, on_failed_checks: str = "fail") -> DataFrame:
     """Landed payload files to the series tables, the macro table and a quality report.
 
     1. land good files of configured series in the snapshot store and
@@ -106,8 +161,8 @@ def run_macro_rates_job(spark: SparkSession, payloads_path: str, catalog_path: s
        (a configured series without one fails the job);
     3. publish the raw and the processed series, then the macro table, each
        behind a non-empty gate (an unparsable value fails before publishing);
-    4. run all eight checks on the published tables, write the report, and
-       fail naming the failed checks.
+    4. check the published tables, write the report, and fail naming the
+       failed checks unless ``on_failed_checks`` is ``"report"``.
 
     Returns the published macro table.
     """
@@ -122,12 +177,5 @@ def run_macro_rates_job(spark: SparkSession, payloads_path: str, catalog_path: s
                        warehouse_dir, sort_by=["series_code", "reference_date"])
     mt = publish_table(spark, sr.macro_from_processed(ps), MACRO_TABLE, warehouse_dir,
                        audit=True)
-
-    require_tables(spark, [PROCESSED_SERIES_TABLE, MACRO_TABLE])
-    report = qc.quality_report(spark.table(PROCESSED_SERIES_TABLE), spark.table(MACRO_TABLE),
-                               catalog)
-    report = publish_table(spark, report, QUALITY_TABLE, warehouse_dir, audit=True)
-    failed = qc.failed_checks(report.collect())
-    if failed:
-        raise ValueError(f"data-quality checks failed: {', '.join(failed)}")
+    validate_published_rates(spark, catalog, warehouse_dir, on_failed_checks)
     return mt.drop("created_at")

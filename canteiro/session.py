@@ -75,6 +75,12 @@ def materialize(spark: SparkSession, df):
     return df.checkpoint()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system Spark can reach."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
 def remove_new_folder(spark: SparkSession, folder: str) -> None:
     """Delete a folder that the calling job created itself in this run."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)

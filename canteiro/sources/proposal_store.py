@@ -1,158 +1,144 @@
 """Incremental store of current proposal versions, merged by id.
 
-The store holds, per ``id_proposta``, the newest landed raw row, eligible or
-not (an ineligible newest version must still hide older eligible ones). It
-is a Parquet table partitioned by a hash bucket of the id. Merging a batch
-rewrites only the buckets the batch touches (dynamic partition overwrite),
-and the merge keeps the newest row per id, so:
+The store is a log of landed raw rows: each batch appends only the versions
+it makes current, and reading takes the newest landed row per ``id_proposta``,
+eligible or not (an ineligible newest version must still hide older eligible
+ones). So:
 
+* a small batch writes little, whatever the size of the store;
 * a late row with an older landing time never replaces a newer one;
 * applying a batch twice, or replaying it after a crash, changes nothing;
 * the result does not depend on how rows were split into batches.
 
-The processed proposal table is the eligible part of the store, typed, with
-the credit indicators.
+``compact`` starts a new generation that holds one version per id. The
+processed proposal table is the eligible part of the store, typed, with the
+credit indicators.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from canteiro.operators import proposals as pr
 from canteiro.schemas import RAW_PROPOSALS
-from canteiro.session import materialize
-
-# Buckets of a new store; a store keeps the count it was created with.
-DEFAULT_BUCKETS = 64
+from canteiro.session import materialize, path_exists
 
-_BUCKET = "_bucket"
+_GENERATION = T.StructType([T.StructField("generation", T.IntegerType())])
 
 
-def _bucket_of(buckets: int):
-    return F.pmod(F.xxhash64(F.col("id_proposta")), F.lit(buckets)).cast("int")
+def _path(store_dir: str, part: str) -> str:
+    return f"{store_dir.rstrip('/')}/{part}"
 
 
-def _versions_path(store_dir: str) -> str:
-    return f"{store_dir.rstrip('/')}/versions"
+def _generation(spark: SparkSession, store_dir: str) -> int:
+    """The newest generation that was written whole; 0 before any compaction."""
+    complete = _path(store_dir, "generations")
+    if not path_exists(spark, complete):
+        return 0
+    return spark.read.schema(_GENERATION).parquet(complete).agg(F.max("generation")).first()[0]
 
 
-def _violations_path(store_dir: str) -> str:
-    return f"{store_dir.rstrip('/')}/identity_violations"
+def _append_versions(versions: DataFrame, store_dir: str, generation: int, mode: str = "append") -> None:
+    versions.write.mode(mode).parquet(f"{_path(store_dir, 'versions')}/generation={generation}")
 
 
-_VERSIONS_SCHEMA = T.StructType([*RAW_PROPOSALS.fields, T.StructField(_BUCKET, T.IntegerType())])
-
+def read_versions(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Current raw version per id; empty for a new store."""
+    folder = f"{_path(store_dir, 'versions')}/generation={_generation(spark, store_dir)}"
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], RAW_PROPOSALS)
+    return pr.latest_per_key(spark.read.schema(RAW_PROPOSALS).parquet(folder), "id_proposta", "ingested_at")
 
-def _stored_versions(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    """The stored versions, or None when the store has none yet."""
-    try:
-        return spark.read.schema(_VERSIONS_SCHEMA).parquet(_versions_path(store_dir))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
 
+def compact(spark: SparkSession, store_dir: str) -> None:
+    """Start a new generation with one version per id.
 
-def read_versions(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Current raw version per id (with the bucket column); empty for a new store."""
-    stored = _stored_versions(spark, store_dir)
-    return stored if stored is not None else spark.createDataFrame([], _VERSIONS_SCHEMA)
+    Readers and writers move to it once it is complete; run it while no batch
+    is being applied. The older generation's files are left in place.
+    """
+    following = _generation(spark, store_dir) + 1
+    _append_versions(read_versions(spark, store_dir), store_dir, following, mode="overwrite")
+    spark.createDataFrame([(following,)], _GENERATION).write.mode("append").parquet(_path(store_dir, "generations"))
 
 
 def processed_view(spark: SparkSession, store_dir: str) -> DataFrame:
     """The processed proposal table over the store's current versions."""
-    current = read_versions(spark, store_dir).drop(_BUCKET)
-    return pr.with_credit_kpis(pr.type_proposals(pr.eligible_proposals(current)))
+    return _processed(read_versions(spark, store_dir))
 
 
-class PreparedBatch:
-    """A batch merged with the stored versions of the ids it touches.
+def _processed(versions: DataFrame) -> DataFrame:
+    return pr.with_credit_kpis(pr.type_proposals(pr.eligible_proposals(versions)))
 
-    ``before`` holds the stored versions of the batch's ids (read lazily from
-    the store, so it is valid until the batch is committed), ``after`` the
-    versions the store will hold for them; ``merged`` is every row of the
-    touched buckets after the merge (what gets written).
-    """
 
-    def __init__(self, newest: DataFrame, touched: list[int], stored: DataFrame, merged: DataFrame):
-        self.newest = newest
-        self.touched = touched
-        self.merged = merged
-        ids = newest.select("id_proposta")
-        self.before = stored.join(ids, "id_proposta", "left_semi").drop(_BUCKET)
-        self.after = merged.join(ids, "id_proposta", "left_semi").drop(_BUCKET)
+@dataclass(frozen=True)
+class PreparedBatch:
+    """Stored versions of the batch's ids ``before`` it, those ``after`` it,
+    and the ones that are new (``changed``)."""
 
+    before: DataFrame
+    after: DataFrame
+    changed: DataFrame
 
-def prepare_batch(spark: SparkSession, batch: DataFrame, store_dir: str,
-                  buckets: int = DEFAULT_BUCKETS) -> PreparedBatch | None:
-    """Merge a batch with the stored rows of the buckets it touches (nothing written).
 
-    Only the touched buckets are read (partition pruning on the bucket
-    column; the list is bounded by the bucket count). Returns None for an
-    empty batch.
-    """
-    newest = (pr.latest_per_key(batch.select(*RAW_PROPOSALS.fieldNames()), "id_proposta", "ingested_at")
-              .withColumn(_BUCKET, _bucket_of(buckets)))
-    newest = materialize(spark, newest)
-    touched = [r[_BUCKET] for r in newest.select(_BUCKET).distinct().collect()]
-    if not touched:
+def prepare_batch(spark: SparkSession, batch: DataFrame, store_dir: str) -> PreparedBatch | None:
+    """Merge a batch with the stored versions of its ids (nothing written).
+    Returns None for a batch without ids."""
+    newest = materialize(spark, pr.latest_per_key(
+        batch.select(*RAW_PROPOSALS.fieldNames()), "id_proposta", "ingested_at"))
+    if newest.isEmpty():
         return None
-    stored = _stored_versions(spark, store_dir)
-    if stored is None:
-        # a new store: the batch's newest rows are the whole merge
-        return PreparedBatch(newest, touched, spark.createDataFrame([], _VERSIONS_SCHEMA), newest)
-    stored = stored.filter(F.col(_BUCKET).isin(touched))
-    merged = pr.latest_per_key(stored.unionByName(newest), "id_proposta", "ingested_at")
-    return PreparedBatch(newest, touched, stored, materialize(spark, merged))
+    before = materialize(spark, read_versions(spark, store_dir).join(
+        newest.select("id_proposta"), "id_proposta", "left_semi").select(*newest.columns))
+    after = materialize(spark, pr.latest_per_key(before.unionByName(newest), "id_proposta", "ingested_at"))
+    return PreparedBatch(before, after, after.exceptAll(before.select(*after.columns)))
 
 
 def commit_batch(spark: SparkSession, prepared: PreparedBatch, store_dir: str,
                  on_violation: str = "record") -> dict[str, int]:
-    """Gate the merged rows the batch changed, then rewrite the touched buckets.
+    """Gate the versions the batch changed, then append them.
 
-    ``on_violation`` decides what the identity gate does with merged rows
-    that break cost + margin = VGV: ``"fail"`` stops before anything is
-    written; ``"record"`` appends them to ``identity_violations/`` beside the
-    store and merges the batch (an incremental feed cannot stop on every bad
+    ``on_violation`` decides what the identity gate does with versions that
+    break cost + margin = VGV: ``"fail"`` stops before anything is written;
+    ``"record"`` lists them in ``identity_violations/`` beside the store, once
+    each, and merges the batch (an incremental feed cannot stop on every bad
     record; the batch publishing job keeps its failing gate).
     """
     if on_violation not in ("fail", "record"):
         raise ValueError("on_violation must be 'fail' or 'record'")
-    changed = prepared.merged.join(prepared.newest.select("id_proposta", "ingested_at"),
-                                   ["id_proposta", "ingested_at"], "left_semi")
-    bad = pr.identity_violation_rows(
-        pr.with_credit_kpis(pr.type_proposals(pr.eligible_proposals(changed.drop(_BUCKET)))))
-    if on_violation == "record":
-        bad = materialize(spark, bad.withColumn("recorded_at", F.current_timestamp()))
+    changed = materialize(spark, prepared.changed)
+    bad = pr.identity_violation_rows(_processed(changed))
+    bad = materialize(spark, bad.withColumn("row_hash", F.xxhash64(*bad.columns)))
     n_bad = bad.count()
     if n_bad and on_violation == "fail":
         raise ValueError(f"{n_bad} merged proposals break cost + margin = VGV; batch not applied")
     if n_bad:
-        bad.write.mode("append").parquet(_violations_path(store_dir))
-    # Rows of a bucket are grouped into few files; adaptive execution splits a
-    # bucket that grows too large for one task instead of funnelling it.
-    (prepared.merged.hint("rebalance", _BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(_BUCKET).parquet(_versions_path(store_dir)))
-    return {"buckets_rewritten": len(prepared.touched), "violations": n_bad}
+        listed = _path(store_dir, "identity_violations")
+        if path_exists(spark, listed):
+            known = spark.read.parquet(listed).select("id_proposta", "row_hash")
+            bad = materialize(spark, bad.join(known, ["id_proposta", "row_hash"], "left_anti"))
+        bad.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(listed)
+    n_changed = changed.count()
+    if n_changed:
+        _append_versions(changed, store_dir, _generation(spark, store_dir))
+    return {"versions_appended": n_changed, "violations": n_bad}
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, store_dir: str,
-                 buckets: int = DEFAULT_BUCKETS, on_violation: str = "record") -> dict[str, int]:
+                 on_violation: str = "record") -> dict[str, int]:
     """Merge one batch of landed raw rows into the store (see ``commit_batch``)."""
-    if on_violation not in ("fail", "record"):
-        raise ValueError("on_violation must be 'fail' or 'record'")
-    prepared = prepare_batch(spark, batch, store_dir, buckets)
+    prepared = prepare_batch(spark, batch, store_dir)
     if prepared is None:
-        return {"buckets_rewritten": 0, "violations": 0}
+        return {"versions_appended": 0, "violations": 0}
     return commit_batch(spark, prepared, store_dir, on_violation)
 
 
 def upsert_batches(spark: SparkSession, batches: list[DataFrame], store_dir: str,
-                   buckets: int = DEFAULT_BUCKETS, on_violation: str = "record") -> DataFrame:
+                   on_violation: str = "record") -> DataFrame:
     """Apply batches in order and return the processed table."""
     for batch in batches:
-        upsert_batch(spark, batch, store_dir, buckets, on_violation)
+        upsert_batch(spark, batch, store_dir, on_violation)
     return processed_view(spark, store_dir)

@@ -48,19 +48,20 @@ def macro_table_path(store_dir: str) -> str:
 
 def start_proposals_ingest(spark: SparkSession, source: str, store_dir: str, checkpoint_dir: str,
                            max_files: int | None = None, keep_monthly: bool = False,
-                           buckets: int = ps.DEFAULT_BUCKETS, available_now: bool = True
-                           ) -> StreamingQuery:
+                           available_now: bool = True) -> StreamingQuery:
     """Upsert landing proposal files into the store; optionally keep the
-    monthly origination table current after every batch."""
+    monthly origination table current after every batch. A store that has
+    such a table keeps it, whatever later calls ask for."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        if keep_monthly:
-            monthly.apply_batch(session, batch, store_dir, batch_id, buckets)
-            (monthly.monthly_origination(session, store_dir)
-             .write.mode("overwrite").parquet(monthly_table_path(store_dir)))
+        if keep_monthly or monthly.has_log(session, store_dir):
+            monthly.apply_batch(session, batch, store_dir, batch_id, checkpoint_dir)
+            if monthly.has_log(session, store_dir):
+                (monthly.monthly_origination(session, store_dir)
+                 .write.mode("overwrite").parquet(monthly_table_path(store_dir)))
         else:
-            ps.upsert_batch(session, batch, store_dir, buckets)
+            ps.upsert_batch(session, batch, store_dir)
 
     return _run(_file_stream(spark, RAW_PROPOSALS, source, max_files), apply, checkpoint_dir,
                 available_now)

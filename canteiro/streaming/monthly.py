@@ -14,11 +14,14 @@ double counts its change.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canteiro.operators import portfolio as pf
 from canteiro.operators import proposals as pr
+from canteiro.session import path_exists
 from canteiro.sources import proposal_store as ps
 
 
@@ -26,14 +29,13 @@ def delta_log_path(store_dir: str) -> str:
     return f"{store_dir.rstrip('/')}/monthly_deltas"
 
 
-def _logged(spark: SparkSession, store_dir: str, batch_id: int) -> bool:
-    try:
-        log = spark.read.parquet(delta_log_path(store_dir))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return False
-        raise
-    return not log.filter(F.col("batch_id") == F.lit(batch_id)).limit(1).isEmpty()
+def has_log(spark: SparkSession, store_dir: str) -> bool:
+    return path_exists(spark, delta_log_path(store_dir))
+
+
+def _batch_path(store_dir: str, stream: str, batch_id: int) -> str:
+    key = hashlib.sha256(stream.encode()).hexdigest()[:16]
+    return f"{delta_log_path(store_dir)}/stream={key}/batch_id={batch_id}"
 
 
 def _shares(raw_versions: DataFrame, sign: int) -> DataFrame:
@@ -42,24 +44,26 @@ def _shares(raw_versions: DataFrame, sign: int) -> DataFrame:
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, store_dir: str, batch_id: int,
-                buckets: int = ps.DEFAULT_BUCKETS) -> None:
-    """Log this batch's monthly delta (once), then merge it into the store."""
-    prepared = ps.prepare_batch(spark, batch, store_dir, buckets)
+                stream: str = "") -> None:
+    """Log this batch's monthly delta (once), then merge it into the store.
+
+    A batch is known by its stream and number: ``stream`` names the stream's
+    checkpoint, whose numbers start at 0. The first logged batch of a store
+    that already holds proposals also logs all of those.
+    """
+    prepared = ps.prepare_batch(spark, batch, store_dir)
     if prepared is None:
         return
-    if not _logged(spark, store_dir, batch_id):
-        delta = pf.sum_month_parts(_shares(prepared.before, -1).unionByName(_shares(prepared.after, 1)))
-        # one all-zero row marks the batch as logged even when nothing changed
-        marker = spark.range(1).select(F.lit(None).cast("date").alias("mes_proposta"),
-                                       *[F.lit(0).cast(delta.schema[c].dataType).alias(c)
-                                         for c in pf.MONTH_PARTS])
-        (delta.unionByName(marker).withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(delta_log_path(store_dir)))
+    log = _batch_path(store_dir, stream, batch_id)
+    if not path_exists(spark, f"{log}/_SUCCESS"):
+        parts = _shares(prepared.before, -1).unionByName(_shares(prepared.after, 1))
+        if not has_log(spark, store_dir):
+            parts = parts.unionByName(_shares(ps.read_versions(spark, store_dir), 1))
+        pf.sum_month_parts(parts).coalesce(1).write.mode("overwrite").parquet(log)
     ps.commit_batch(spark, prepared, store_dir)
 
 
 def monthly_origination(spark: SparkSession, store_dir: str) -> DataFrame:
     """The monthly origination table: the summed log, finished, with running VGV."""
-    log = spark.read.parquet(delta_log_path(store_dir)).drop("batch_id")
+    log = spark.read.parquet(delta_log_path(store_dir)).drop("stream", "batch_id")
     return pf.with_running_vgv(pf.finish_months(pf.sum_month_parts(log)))

@@ -19,7 +19,7 @@ from canteiro.sources import payloads as pl
 from canteiro.sources import proposal_store as ps
 from canteiro.sources.serving import export_tables
 from canteiro.sources.tables import read_table
-from canteiro.sources.warehouse import GateFailed
+from canteiro.sources.warehouse import GateFailed, publish_table, table_location
 from canteiro.streaming import ingest
 from fixtures import CATALOG, PROPOSALS, SERIES, catalog_df, proposal_row, proposals_df
 
@@ -51,7 +51,7 @@ def test_portfolio_job_publishes_and_reruns_identically(spark, scratch):
     assert "created_at" in spark.table("analytics_carteira_cenario").columns
     assert "created_at" not in spark.table(jobs.PROCESSED_TABLE).columns
     assert len(first[jobs.PROCESSED_TABLE]) == 4
-    copy = spark.read.parquet(f"{wh}/{jobs.PROCESSED_TABLE}")
+    copy = spark.read.parquet(table_location(spark, wh, jobs.PROCESSED_TABLE))
     assert _same_rows(copy, spark.table(jobs.PROCESSED_TABLE))
     jobs.run_portfolio_job(spark, raw, wh)
     for t, rows in first.items():
@@ -308,8 +308,69 @@ def test_command_line_jobs(spark, small_dir, scratch):
     from canteiro.__main__ import main
     assert main(["land-drafts", small_dir, f"{scratch}/landing"]) == 0
     assert main(["portfolio", f"{scratch}/landing", f"{scratch}/wh"]) == 0
+    assert main(["rebuild-portfolio", f"{scratch}/wh"]) == 0
     url = f"jdbc:derby:memory:cli{uuid.uuid4().hex};create=true"
     assert main(["export", f"{scratch}/wh", url, "--driver", "org.apache.derby.jdbc.EmbeddedDriver"]) == 0
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     assert spark.read.jdbc(url, '"public".processed_empreendimentos', properties=props).count() == \
         spark.table(jobs.PROCESSED_TABLE).count()
+
+
+def test_failed_write_leaves_the_published_table(spark, scratch):
+    wh = f"{scratch}/wh"
+    publish_table(spark, spark.range(3), "numeros", wh)
+    failing = spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("lost"))).otherwise(
+        F.col("id")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="lost"):
+        publish_table(spark, failing, "numeros", wh)
+    assert spark.table("numeros").count() == 3
+    assert len([d for d in os.listdir(f"{wh}/numeros") if not d.startswith(".")]) == 1
+
+
+def test_violations_can_be_recorded_instead(spark, scratch):
+    rows = [proposal_row(PROPOSALS[0], margem_inicial=1.0)] + [proposal_row(p) for p in PROPOSALS[1:]]
+    jobs.run_portfolio_job(spark, _land(spark, rows, f"{scratch}/raw"), f"{scratch}/wh", on_violation="record")
+    assert [r.id_proposta for r in spark.table(jobs.VIOLATIONS_TABLE).collect()] == ["p1"]
+    assert spark.table(jobs.PROCESSED_TABLE).count() == 4
+
+
+def test_runs_over_published_tables_need_them(spark, scratch):
+    for name in (jobs.PROCESSED_TABLE, jobs.PROCESSED_SERIES_TABLE, jobs.MACRO_TABLE):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    with pytest.raises(ValueError, match=jobs.PROCESSED_TABLE):
+        jobs.rebuild_portfolio_tables(spark, scratch)
+    with pytest.raises(ValueError, match=f"{jobs.PROCESSED_SERIES_TABLE}, {jobs.MACRO_TABLE}"):
+        jobs.validate_published_rates(spark, catalog_df(spark), scratch)
+
+
+def test_error_replies_and_shared_stamps(spark, scratch):
+    # Made up for the test: replies and texts that are no list of observations.
+    late = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    bad = [(f"bad/{i}.json", 11, "20250301_000000", late, text) for i, text in enumerate(
+        ['{"erro": "indisponivel"}', "[null]", '[{"x": 1}]', '[{"data": "01/01/2023", "valor": "1"}] fim', None])]
+    store, catalog = f"{scratch}/store", catalog_df(spark)
+    assert pl.land_payload_files(spark, spark.createDataFrame(bad, PAYLOAD_FILES), catalog, store) == {
+        "landed_files": 0, "quarantined_files": 5}
+    assert pl.newest_landed_files(spark, store, catalog).count() == 0
+    files = _payload_rows() + bad
+    chosen = pl.latest_snapshot(spark.createDataFrame(files, PAYLOAD_FILES), catalog).collect()
+    assert all(r.caminho.startswith("landing") for r in chosen)
+    first = _payload_rows({11: SERIES[11]})
+    second = [("other/path.json", *first[0][1:])]
+    for rows in (first, second, first):
+        pl.land_payload_files(spark, spark.createDataFrame(rows, PAYLOAD_FILES), catalog, store)
+    assert pl.read_snapshot_store(spark, store).count() == 2 * len(SERIES[11])
+
+
+def test_small_batches_append_little_and_compaction_changes_nothing(spark, scratch):
+    store = f"{scratch}/s"
+    late = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    revised = proposals_df(spark, [proposal_row(PROPOSALS[0], ingested_at=late, margem_inicial=1.0)])
+    ps.upsert_batch(spark, proposals_df(spark), store)
+    for appended in (1, 0):
+        assert ps.upsert_batch(spark, revised, store)["versions_appended"] == appended
+    assert spark.read.parquet(f"{store}/identity_violations").count() == 1
+    before = sorted(map(tuple, ps.processed_view(spark, store).collect()))
+    ps.compact(spark, store)
+    assert sorted(map(tuple, ps.processed_view(spark, store).collect())) == before
+    assert ps.upsert_batch(spark, revised, store)["versions_appended"] == 0

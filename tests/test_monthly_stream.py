@@ -59,3 +59,11 @@ def test_revision_to_ineligible_leaves_month(spark, scratch):
     monthly.apply_batch(spark, proposals_df(spark, gone), scratch, batch_id=1)
     assert [r[0] for r in _table(spark, scratch)] == [dt.date(2024, 3, 1)]
     assert _table(spark, scratch) == _expected(spark, first + gone)
+
+
+def test_new_stream_over_a_store_that_already_holds_proposals(spark, scratch):
+    first, second = [proposal_row(p) for p in PROPOSALS[:2]], [proposal_row(p) for p in PROPOSALS[2:]]
+    ps.upsert_batch(spark, proposals_df(spark, first), scratch)
+    monthly.apply_batch(spark, proposals_df(spark, second[:1]), scratch, batch_id=0, stream="a")
+    monthly.apply_batch(spark, proposals_df(spark, second), scratch, batch_id=0, stream="b")
+    assert _table(spark, scratch) == _expected(spark, first + second)
