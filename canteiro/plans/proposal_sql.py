@@ -273,3 +273,32 @@ SELECT cenario_viabilidade, regiao_incc,
        ROUND(CAST(sum(CAST(custo_total + margem_inicial - vgv AS DECIMAL(38, 6))) AS DOUBLE), 2)
            AS diferenca_liquida
 FROM p GROUP BY 1, 2"""
+
+_SERVED = f"""
+WITH p AS ({PROCESSED_PROPOSALS_SQL})"""
+
+# Rows of the processed proposals and of each portfolio table.
+EXPORT_SERVING_TABLES_SQL = _SERVED + """
+SELECT 'processed_empreendimentos' AS table_name, count(*) AS rows_written FROM p
+UNION ALL SELECT 'analytics_carteira_cenario', count(*) FROM (SELECT DISTINCT cenario_viabilidade FROM p)
+UNION ALL SELECT 'analytics_carteira_regiao', count(*) FROM (SELECT DISTINCT regiao_incc FROM p)
+UNION ALL SELECT 'analytics_carteira_padrao', count(*)
+    FROM (SELECT DISTINCT padrao_acabamento, cenario_viabilidade FROM p)
+UNION ALL SELECT 'analytics_pipeline_mensal', count(*)
+    FROM (SELECT DISTINCT date_trunc('month', data_proposta) FROM p)"""
+
+
+def _served(table: str, sql: str, **groups: str) -> str:
+    columns = ", ".join(f"{groups.get(c, 'NULL')} AS {c}" for c in (
+        "cenario_viabilidade", "regiao_incc", "padrao_acabamento", "mes_proposta"))
+    return (f"SELECT '{table}' AS table_name, {columns}, qtd_propostas, vgv_total_mm, margem_media_pct, "
+            f"cobertura_media FROM ({sql})")
+
+
+# The four portfolio tables under each other.
+REBUILD_PORTFOLIO_TABLES_SQL = " UNION ALL ".join([
+    _served("analytics_carteira_cenario", PORTFOLIO_BY_SCENARIO_SQL, cenario_viabilidade="cenario_viabilidade"),
+    _served("analytics_carteira_regiao", PORTFOLIO_BY_REGION_SQL, regiao_incc="regiao_incc"),
+    _served("analytics_carteira_padrao", RISK_MATRIX_SQL, padrao_acabamento="padrao_acabamento",
+            cenario_viabilidade="cenario_viabilidade"),
+    _served("analytics_pipeline_mensal", MONTHLY_ORIGINATION_SQL, mes_proposta="mes_proposta")])

@@ -158,6 +158,6 @@ def processed_from_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return sr.normalize_series(sr.union_series(rows, catalog))
 
 
-def macro_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The macro table the rate job returns, from the landed payload files."""
+def macro_from_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The macro table of the newest landed payload files, not published."""
     return sr.macro_from_processed(processed_from_payloads(spark, data_dir))

@@ -273,7 +273,7 @@ def test_payload_stream_restart_lands_each_file_once(spark, mid_dir, scratch):
     assert _same_rows(pl.read_snapshot_store(spark, store), pl.land_series_rows(files, catalog))
     from canteiro.plans import series_queries as sq
     assert _same_rows(spark.read.parquet(ingest.macro_table_path(store)),
-                      sq.macro_rates_job(spark, mid_dir))
+                      sq.macro_from_payloads(spark, mid_dir))
     assert os.path.isdir(f"{store}/quarantine") or pl.rejected_files(files).count() == 0
 
 
