@@ -30,7 +30,7 @@ def fit_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str
     The sample is bounded: ``documents`` texts per language, chosen by a hash
     of the text, each giving an equal share from its middle. Rows with a null
     language or a text without letters are left out; repeated texts count
-    once. Fails if nothing is left to learn from.
+    once. If nothing is left to learn from, there are no dictionaries.
     """
     share = size // documents
     middle = F.greatest(F.lit(1), ((F.length(text_col) - share) / 2).cast("int"))
@@ -40,8 +40,6 @@ def fit_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str
     place = F.row_number().over(Window.partitionBy("lang").orderBy("rank", "part"))
     sample = (parts.withColumn("place", place).filter(F.col("place") <= documents)
               .groupBy("lang").agg(F.array_sort(F.collect_set(F.struct("rank", "part"))).alias("parts"))).collect()
-    if not sample:
-        raise ValueError("no labelled text to learn languages from")
     return {row.lang: " ".join(part.part for part in row.parts).encode()[:size] for row in sample}
 
 
@@ -54,6 +52,7 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], text_c
     language is known). Documents under ``least_margin`` are rejected but keep
     their best guess; equal sizes go to the alphabetically first language. A
     null text, or one without a letter, is ``und`` with score 0 and rejected.
+    Without dictionaries every text is ``und``, and none is rejected.
     Whole texts are compressed. Columns of these names are replaced.
     """
     docs = docs.drop("lang_pred", "score", "lang_rejected")
@@ -69,7 +68,7 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], text_c
         for texts in batches:
             found, scores = [], []
             for text in texts.to_pylist():
-                if not any(map(str.isalpha, text or "")):
+                if not compressors or not any(map(str.isalpha, text or "")):
                     found.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
@@ -84,7 +83,7 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], text_c
                                              names=["lang_pred", "score"])
 
     guess = F.arrow_udf(identify, result)
+    doubtful = (F.col("_guess.lang_pred") == UNDETERMINED) | (F.col("_guess.score") < least_margin)
     return (docs.withColumn("_guess", guess(F.col(text_col)))
             .select(*docs.columns, "_guess.lang_pred", "_guess.score",
-                    ((F.col("_guess.lang_pred") == UNDETERMINED) | (F.col("_guess.score") < least_margin))
-                    .alias("lang_rejected")))
+                    (doubtful & F.lit(bool(languages))).alias("lang_rejected")))

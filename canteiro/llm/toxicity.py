@@ -56,7 +56,7 @@ def associated_terms(labelled: DataFrame, features: int) -> np.ndarray:
     their presence in a document and its label."""
     total = labelled.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic")).first()
     if not total.n:
-        raise ValueError("no labelled documents to learn from")
+        return np.array([], np.int64)
     counted = (labelled.select("label", F.explode(F.array_distinct("terms")).alias("term"))
                .groupBy("term").agg(F.count(F.lit(1)).cast("double").alias("n"), F.sum("label").alias("toxic"))
                .filter(F.col("n") >= LEAST_DOCUMENTS))
@@ -73,15 +73,15 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
 
     The sample is bounded: about ``documents`` rows, chosen by a hash of the
     text. Null labels are left out and null texts count as empty. If all
-    labels are equal, the model gives every text the same score. Fails without
-    any labelled row.
+    labels are equal, the model gives every text the same score; without any
+    labelled row, one near 0.
     """
     known = labelled.filter(F.col(label_col).isNotNull())
     chosen = F.pmod(F.xxhash64(text_col), F.lit(max(1, known.count()))) < documents
     sample = known.filter(chosen).select(F.col(label_col).cast("double").alias("label"),
                                          hashed_terms(F.col(text_col)).alias("terms")).checkpoint()
     terms = associated_terms(sample, features)
-    share = sample.agg(F.avg("label")).first()[0]
+    share = sample.agg(F.avg("label")).first()[0] or 0.0
     if share in (0.0, 1.0) or not len(terms):
         odds = np.log((share + 1e-3) / (1 - share + 1e-3))
         return ToxicityModel(np.array([0]), odds, np.zeros(1), np.zeros((1, factors)))
