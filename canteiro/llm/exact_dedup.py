@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 PROBES = 4
 CELLS_PER_ROW = 16
 LARGEST_FILTER = 2**30          # cells; two bits each in a task, one in the broadcast
+HASHES_PER_FILTER = 2**20       # or more, where fewer tasks than cores would fill filters
 
 
 def normalized(text: str | Column) -> Column:
@@ -42,7 +43,8 @@ def set_bits(bits: np.ndarray, cells: np.ndarray) -> None:
 
 
 def repeated_cells(hashes: DataFrame, cells: int) -> np.ndarray:
-    """Bit set of the cells that several rows of the one-column ``hashes`` hit."""
+    """Bit set of the cells that several rows of the one-column ``hashes`` hit.
+    Each partition fills a filter of the full size; they are merged pairwise."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, again = np.zeros(cells // 8, np.uint8), np.zeros(cells // 8, np.uint8)
@@ -61,7 +63,10 @@ def repeated_cells(hashes: DataFrame, cells: int) -> np.ndarray:
 
     filters = hashes.mapInArrow(count, "once binary, again binary").rdd.map(
         lambda row: (bytes(row.once), bytes(row.again)))
-    return np.frombuffer(filters.treeReduce(merge, depth=3)[1], np.uint8)
+    partitions = filters.getNumPartitions()
+    if not partitions:
+        return np.zeros(cells // 8, np.uint8)
+    return np.frombuffer(filters.treeReduce(merge, depth=max(2, partitions.bit_length()))[1], np.uint8)
 
 
 def with_repeat_test(docs: DataFrame, text_col: str) -> DataFrame:
@@ -70,11 +75,10 @@ def with_repeat_test(docs: DataFrame, text_col: str) -> DataFrame:
     rows = docs.count()
     cells = min(LARGEST_FILTER, 1 << max(13, (CELLS_PER_ROW * rows).bit_length()))
     text_hash = F.xxhash64(normalized(text_col))
-    if docs.rdd.getNumPartitions() == 0:
-        again = np.zeros(cells // 8, np.uint8)
-    else:
-        again = repeated_cells(docs.select(text_hash), cells)
-    shared = spark.sparkContext.broadcast(again)
+    # The texts are hashed where they are read; only the hashes move, so that the
+    # number of filters follows the cores and not the splits of the input.
+    fillers = max(spark.sparkContext.defaultParallelism, rows // HASHES_PER_FILTER)
+    shared = spark.sparkContext.broadcast(repeated_cells(docs.select(text_hash).repartition(fillers), cells))
 
     @F.pandas_udf("boolean")
     def may_repeat(hashes: pd.Series) -> pd.Series:
