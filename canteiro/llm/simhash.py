@@ -24,8 +24,10 @@ from canteiro.llm.components import connected_components
 
 SEED = 42
 HALVES = (np.uint64(0xFFFFFFFF00000000), np.uint64(0x00000000FFFFFFFF))
-SAMPLE = 65_536                  # fingerprints, about, that place the vantage points
+SAMPLE = 65_536                  # fingerprints, about, that place the vantage points of few shards
 SHARD = 20_000                   # fingerprints a shard should hold
+MOST_SHARDS = 32_768             # of each half; beyond, shards grow
+SAMPLE_PER_SHARD = 32
 LEAF = 256                       # fingerprints compared directly inside a shard
 HASHES_AT_ONCE = 65_536
 
@@ -142,8 +144,9 @@ def fingerprint_links(prints: DataFrame, most_bits: int = 3) -> DataFrame:
     """
     spark = prints.sparkSession
     count = prints.count()
-    leaves = 1 << max(0, min(SAMPLE // 32, -(-count // SHARD)) - 1).bit_length()
-    sampled = prints.filter(F.pmod(F.xxhash64("fingerprint"), F.lit(max(1, count))) < SAMPLE).select("fingerprint")
+    leaves = 1 << max(0, min(MOST_SHARDS, -(-count // SHARD)) - 1).bit_length()
+    chosen = F.pmod(F.xxhash64("fingerprint"), F.lit(max(1, count))) < max(SAMPLE, SAMPLE_PER_SHARD * leaves)
+    sampled = prints.filter(chosen).select("fingerprint")
     sample = np.sort(sampled.toPandas()["fingerprint"].to_numpy(np.int64)).view(np.uint64)
     trees = spark.sparkContext.broadcast([build_tree(sample, half, leaves) if len(sample) else [] for half in HALVES])
     radius = most_bits // 2
