@@ -10,7 +10,7 @@ was re-parameterised and does not when two texts merely share a template.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Units of measure and money that follow a number.
@@ -54,6 +54,24 @@ def slots(texts: DataFrame, keys: list[str], position: str, value: str) -> DataF
             .filter(F.col(value).between(NAME, LAST)))
 
 
+def telling_windows(wanted: DataFrame, coverage: float) -> DataFrame:
+    """The ``_item`` and ``window`` pairs that suffice to find every candidate.
+
+    A text that holds a share ``coverage`` of an item's n windows misses at most
+    n minus that many, so it holds one of any larger set. Taking the windows
+    that fewest items share keeps phrases common to many questions from
+    pairing every text that uses them with every such question.
+    """
+    distinct = wanted.select("_item", "window").distinct()
+    shared = distinct.groupBy("window").agg(F.count(F.lit(1)).alias("_items"))
+    item = Window.partitionBy("_item")
+    rank = F.row_number().over(item.orderBy("_items", "window"))
+    total = F.count(F.lit(1)).over(item)
+    return (distinct.join(shared, "window").select("_item", "window", rank.alias("_rank"), total.alias("_total"))
+            .filter(F.col("_rank") <= F.col("_total") - F.ceil(F.col("_total") * coverage - 1e-9) + 1)
+            .select("_item", "window"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text", window: int = 5,
                coverage: float = 0.8, consistency: float = 0.8) -> DataFrame:
@@ -70,12 +88,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text"))
     items = benchmark.select(F.col(item_col).alias("_item"), F.col(item_text_col).alias("_text"))
     wanted = windows_by_position(items, ["_item"], window, "_item_at").checkpoint()
+    small = F.broadcast if wanted.count() <= BROADCAST_WINDOWS else (lambda table: table)
     sizes = wanted.groupBy("_item").agg(F.count_distinct("window").alias("_windows"))
-    sought = F.broadcast(wanted) if wanted.count() <= BROADCAST_WINDOWS else wanted
-    found = (windows_by_position(texts, ["_doc"], window, "_doc_at").join(sought, "window")
+    hits = (windows_by_position(texts, ["_doc"], window, "_doc_at")
+            .join(small(wanted.select("window").distinct()), "window", "left_semi").checkpoint())
+    candidates = (hits.join(small(telling_windows(wanted, coverage)), "window")
+                  .select("_doc", "_item").distinct())
+    found = (hits.join(candidates, "_doc").join(small(wanted), ["_item", "window"])
              .withColumn("_shift", F.col("_doc_at") - F.col("_item_at")).checkpoint())
     covered = (found.groupBy("_doc", "_item").agg(F.count_distinct("window").alias("_found"))
-               .join(F.broadcast(sizes), "_item")
+               .join(small(sizes), "_item")
                .withColumn("coverage", F.col("_found") / F.col("_windows"))
                .filter(F.col("coverage") >= coverage).select("_doc", "_item", "coverage").checkpoint())
 
