@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
@@ -84,3 +85,30 @@ def test_underwritten_drafts_pass_identity_and_eligibility(spark, mid_dir):
     assert pr.identity_violations(kpis).first()[0] == 0
     assert kpis.count() == out.filter(F.col("vgv") > 0).count()
     assert out.filter(F.col("cidade_obra").isNull() | F.col("cenario_viabilidade").isNull()).count() == 0
+
+
+def test_location_by_hand(spark):
+    drafts = spark.createDataFrame([(2007, "Recife"), (41, "recife"), (5, None)], "id_rascunho long, cidade_obra string")
+    cities = spark.createDataFrame([("Recife", "PE", "Nordeste", 50010), ("Santos", "SP", "Sudeste", 11010)],
+                                   "cidade_obra string, uf_obra string, regiao_incc string, cep_prefixo_min int")
+    got = {r.id_rascunho: (r.uf_obra, r.regiao_incc, r.cep) for r in uw.enrich_location(drafts, cities).collect()}
+    assert got == {2007: ("PE", "Nordeste", "50010-007"), 41: (None, None, None), 5: (None, None, None)}
+
+
+def test_cost_waterfall_by_hand(spark):
+    sized = spark.createDataFrame([(1001.0, 0.125, 0.5, 0.0625, 0.03125, 0.75), (200.0, 0.3, 0.7, 0.1, 0.1, 0.5)],
+                                  "vgv double, pct_terreno double, pct_construcao double, pct_outras double, "
+                                  "pct_imposto double, ltv double")
+    got = [(r.custo_terreno, r.custo_construcao, r.outras_despesas, r.imposto_estimado, r.margem_inicial,
+            r.valor_financiamento_pretendido) for r in uw.cost_waterfall(sized).orderBy("vgv").collect()]
+    # 1001.00: land 125.125 rounds up to 125.13, financing 375.375 to 375.38; the margin is what the rounded costs leave
+    assert got == [(60.0, 140.0, 20.0, 20.0, -40.0, 70.0), (125.13, 500.5, 62.56, 31.28, 281.53, 375.38)]
+
+
+def test_schedule_by_hand(spark):
+    drafts = spark.createDataFrame([(dt.date(2024, 2, 20), 10, 2), (dt.date(2023, 12, 31), 0, 12), (None, 3, 4)],
+                                   "data_proposta date, dias_ate_inicio int, meses_planejados int")
+    got = {(r.data_inicio_obra, r.data_conclusao_obra) for r in uw.project_schedule(drafts).collect()}
+    # 2024 is a leap year: 20 February + 10 days is 1 March, + 60 days is 30 April
+    assert got == {(dt.date(2024, 3, 1), dt.date(2024, 4, 30)), (dt.date(2023, 12, 31), dt.date(2024, 12, 25)),
+                   (None, None)}
