@@ -6,6 +6,10 @@ with those of the benchmark. A document that holds enough of an item's windows
 is then checked slot by slot: along one alignment, each value of the item must
 always stand for the same value in the document, as it does when a question
 was re-parameterised and does not when two texts merely share a template.
+
+A capital letter that opens a sentence or line may begin a name or any other
+word, so texts are compared in two readings: with these words as they stand,
+and with each of them as a placeholder.
 """
 
 from __future__ import annotations
@@ -20,18 +24,20 @@ UNITS = ("km", "cm", "mm", "m", "kg", "mg", "g", "lb", "oz", "ml", "l", "s", "mi
          "dollars", "euros", "pounds", "cents", "percent")
 # Private-use characters that mark a word as a placeholder.
 NAME, NUMBER, UNIT, LAST = "\ue000", "\ue001", "\ue002", "\ue003"
+# Marks a capitalised word that opens a sentence or line.
+OPENING = "\ue004"
 BROADCAST_WINDOWS = 2_000_000
 
 
-def typed_words(text: Column) -> Column:
-    """The words of a text in lower case. A name (capital letter inside a
-    sentence), number or unit starts with the character of its type."""
-    named = F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll}\p{N},;:] .)", NAME + "$0")
+def typed(text: Column) -> Column:
+    """A text in lower case in which a name (capital letter inside a sentence),
+    number, unit or opening word starts with the character of its type. In a
+    run of words in capitals only the first is an opening word."""
+    inside = F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll}\p{N},;:] .)", NAME + "$0")
+    named = F.regexp_replace(inside, rf"\p{{Lu}}(?<![\p{{L}}\p{{N}}{NAME}].)(?<!\p{{Lu}} .)", OPENING + "$0")
     numbered = F.regexp_replace(named, r"[0-9](?<![\p{L}\p{N}.,].)", NUMBER + "$0")
     united = F.regexp_replace(numbered, rf"([0-9] ?)({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"$1 {UNIT}$2")
-    typed = F.when(text.rlike("[0-9]"), united).otherwise(named)
-    word = rf"[\p{{L}}{NAME}{UNIT}][\p{{L}}\p{{N}}]*|{NUMBER}[0-9]+(?:[.,][0-9]+)*|\p{{N}}[\p{{L}}\p{{N}}]*"
-    return F.regexp_extract_all(F.lower(typed), F.lit(word), F.lit(0))
+    return F.lower(F.when(text.rlike("[0-9]"), united).otherwise(named))
 
 
 def template(words: Column) -> Column:
@@ -39,18 +45,28 @@ def template(words: Column) -> Column:
     return F.transform(words, lambda w: F.when(w.between(NAME, LAST), F.substring(w, 1, 1)).otherwise(w))
 
 
-def windows_by_position(texts: DataFrame, keys: list[str], size: int, position: str) -> DataFrame:
+def read_twice(texts: DataFrame, key: str) -> DataFrame:
+    """One row per text and reading: the key, ``_reading`` (0 with opening words
+    as they stand, 1 with them as names) and the typed ``_words``."""
+    word = rf"[\p{{L}}{NAME}{UNIT}][\p{{L}}\p{{N}}]*|{NUMBER}[0-9]+(?:[.,][0-9]+)*|\p{{N}}[\p{{L}}\p{{N}}]*"
+    both = F.array(F.translate("_typed", OPENING, ""), F.translate("_typed", OPENING, NAME))
+    return (texts.select(key, typed(F.col("_text")).alias("_typed"))
+            .select(key, F.posexplode(both).alias("_reading", "_typed"))
+            .select(key, "_reading", F.regexp_extract_all("_typed", F.lit(word), F.lit(0)).alias("_words")))
+
+
+def windows_by_position(read: DataFrame, keys: list[str], size: int, position: str) -> DataFrame:
     """One row per ``size`` successive template words: the keys, the position
-    of the first and their hash ``window``."""
+    of the first and the hash ``window`` of the words and their reading."""
     starts = F.when(F.size("_words") >= size, F.sequence(F.lit(0), F.size("_words") - size))
-    hashes = F.transform(starts, lambda i: F.xxhash64(*[F.get("_words", i + k) for k in range(size)]))
-    return (texts.withColumn("_words", template(typed_words(F.col("_text"))))
+    hashes = F.transform(starts, lambda i: F.xxhash64("_reading", *[F.get("_words", i + k) for k in range(size)]))
+    return (read.withColumn("_words", template(F.col("_words")))
             .select(*keys, F.posexplode(hashes).alias(position, "window")))
 
 
-def slots(texts: DataFrame, keys: list[str], position: str, value: str) -> DataFrame:
+def slots(read: DataFrame, keys: list[str], position: str, value: str) -> DataFrame:
     """One row per placeholder: the keys, its word position and its value."""
-    return (texts.select(*keys, F.posexplode(typed_words(F.col("_text"))).alias(position, value))
+    return (read.select(*keys, F.posexplode("_words").alias(position, value))
             .filter(F.col(value).between(NAME, LAST)))
 
 
@@ -83,14 +99,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     A pair is returned from the given ``coverage`` and ``consistency`` on; an
     item without placeholders is consistent. Null or empty texts, and items
     shorter than a window, match nothing. Documents are read whole, whatever
-    their length. Repeated rows give one result per id.
+    their length. Repeated rows give one result per id. Of the two readings the
+    one that covers more counts. An item with fewer other words than a window
+    has is not read with its opening words as placeholders: what is left of it
+    would fit any text.
     """
     texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text"))
-    items = benchmark.select(F.col(item_col).alias("_item"), F.col(item_text_col).alias("_text"))
+    plain = F.size(F.filter("_words", lambda w: ~w.between(NAME, LAST)))
+    items = (read_twice(benchmark.select(F.col(item_col).alias("_item"), F.col(item_text_col).alias("_text")), "_item")
+             .filter((F.col("_reading") == 0) | (plain >= window))
+             .withColumn("_item", F.struct(F.col("_item").alias("id"), F.col("_reading").alias("reading"))))
     wanted = windows_by_position(items, ["_item"], window, "_item_at").checkpoint()
     small = F.broadcast if wanted.count() <= BROADCAST_WINDOWS else (lambda table: table)
     sizes = wanted.groupBy("_item").agg(F.count_distinct("window").alias("_windows"))
-    hits = (windows_by_position(texts, ["_doc"], window, "_doc_at")
+    hits = (windows_by_position(read_twice(texts, "_doc"), ["_doc"], window, "_doc_at")
             .join(small(wanted.select("window").distinct()), "window", "left_semi").checkpoint())
     candidates = (hits.join(small(telling_windows(wanted, coverage)), "window")
                   .select("_doc", "_item").distinct())
@@ -106,8 +128,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                .select("_doc", "_item", "_shift", reach.alias("_at"))
                .join(slots(items, ["_item"], "_at", "_asked"), ["_item", "_at"]).distinct()
                .withColumn("_doc_at", F.col("_at") + F.col("_shift")))
-    filled = slots(texts.join(covered.select("_doc").distinct(), "_doc", "left_semi"),
-                   ["_doc"], "_doc_at", "_given")
+    held = read_twice(texts.join(covered.select("_doc").distinct(), "_doc", "left_semi"), "_doc")
+    filled = slots(held.filter("_reading = 1"), ["_doc"], "_doc_at", "_given")
     values = (aligned.join(filled, ["_doc", "_doc_at"])
               .groupBy("_doc", "_item", "_shift", "_asked")
               .agg(F.count_distinct("_given").alias("_meanings"),
@@ -118,8 +140,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     return (covered.join(values, ["_doc", "_item"], "left")
             .fillna({"slots": 0, "changed": 0, "consistent": 1.0})
             .filter(F.col("consistent") >= consistency)
-            .select(F.col("_doc").alias(id_col), F.col("_item").alias(item_col),
-                    "coverage", "slots", "changed", "consistent"))
+            .groupBy("_doc", F.col("_item.id").alias("_id"))
+            .agg(F.max(F.struct("coverage", -F.col("_item.reading"), "slots", "changed", "consistent")).alias("_best"))
+            .select(F.col("_doc").alias(id_col), F.col("_id").alias(item_col),
+                    *[F.col(f"_best.{name}") for name in ("coverage", "slots", "changed", "consistent")]))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
