@@ -4,7 +4,8 @@ Text compresses best with a dictionary of its own language. A few kilobytes
 of sample text per language become raw-content Zstandard dictionaries; each
 document is compressed in blocks with every one of them, and the language with
 the smallest total wins. A document whose two best totals lie too close
-together is marked as rejected.
+together is marked as rejected, unless it is too short to tell: sizes are whole
+bytes, so those of a few words often tie in any language.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 UNDETERMINED = "und"
 BLOCK = 2048                     # bytes; small blocks keep the dictionary in play
 LEVEL = 6
+SHORT = 256                      # bytes; compressed sizes of shorter texts often tie
 
 
 def fit_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -49,8 +51,8 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], text_c
 
     ``score`` is the margin: how much smaller the best language's compressed
     size is than the runner-up's, as a share of the latter (1 if only one
-    language is known). Documents under ``least_margin`` are rejected but keep
-    their best guess; equal sizes go to the alphabetically first language. A
+    language is known). Documents under ``least_margin`` are rejected, except
+    those of fewer than ``SHORT`` bytes; all keep their best guess, and equal sizes go to the alphabetically first language. A
     null text, or one without a letter, is ``und`` with score 0 and rejected.
     Without dictionaries every text is ``und``, and none is rejected.
     Whole texts are compressed. Columns of these names are replaced.
@@ -83,7 +85,8 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], text_c
                                              names=["lang_pred", "score"])
 
     guess = F.arrow_udf(identify, result)
-    doubtful = (F.col("_guess.lang_pred") == UNDETERMINED) | (F.col("_guess.score") < least_margin)
+    narrow = (F.col("_guess.score") < least_margin) & (F.octet_length(text_col) >= SHORT)
+    doubtful = (F.col("_guess.lang_pred") == UNDETERMINED) | F.coalesce(narrow, F.lit(False))
     return (docs.withColumn("_guess", guess(F.col(text_col)))
             .select(*docs.columns, "_guess.lang_pred", "_guess.score",
                     (doubtful & F.lit(bool(languages))).alias("lang_rejected")))
