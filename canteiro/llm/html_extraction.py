@@ -28,6 +28,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("script style noscript template head title svg math iframe object select textarea".split())
+# Elements that can stand in a head; any other, or text, ends an open head.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # Elements that end an open element of the same kind when they start.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
             "td": {"td", "th"}, "th": {"td", "th"}}
@@ -81,7 +83,15 @@ class BlockParser(HTMLParser):
             if self.open[at].tag in barrier:
                 return
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1].tag == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body":
+            self.close_until({"head"}, frozenset({"template"}))
+        elif tag not in IN_HEAD:
+            self.end_head()
         if tag not in INLINE and tag != "br":
             self.end_block()
             if tag in ENDS_PARAGRAPH:
@@ -103,6 +113,8 @@ class BlockParser(HTMLParser):
             self.close_until({tag}, frozenset())
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not any(e.tag in HIDDEN for e in self.open):
             self.text.append(data)
             if any(e.tag == "a" for e in self.open):
