@@ -149,6 +149,17 @@ def test_upsert_laws(spark, odd_dir, scratch):
     assert _same_rows(ps.processed_view(spark, f"{scratch}/s1"), expected)
 
 
+def test_upsert_keeps_proposals_without_a_landing_time(spark, small_dir, scratch):
+    from canteiro.plans import job_queries
+    raw = spark.read.parquet(f"{small_dir}/propostas_raw.parquet")
+    key = raw.columns[0]
+    unknown = F.crc32(F.col(key).cast("string")) % 4 == 0
+    (raw.withColumn("ingested_at", F.when(~unknown, F.col("ingested_at"))).coalesce(1)
+     .write.parquet(f"{scratch}/propostas_raw.parquet"))
+    kept = job_queries.proposals_upsert(spark, scratch)
+    assert kept.filter(unknown).count() > 0
+
+
 def test_upsert_gate_can_refuse_a_batch(spark, scratch):
     store = f"{scratch}/s"
     ps.upsert_batch(spark, proposals_df(spark), store, on_violation="fail")
