@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canteiro.llm import (decontamination, exact_dedup, html_extraction, language_id, packing,
-                          secret_scan, sharding, simhash, toxicity, warc)
+from canteiro.llm import (ann_forest, decontamination, exact_dedup, filter_audit, hard_negatives, html_extraction,
+                          language_id, packing, secret_scan, sharding, simhash, toxicity, warc)
 from canteiro.session import new_work_dir
 from canteiro.sources.tables import table_path
 
@@ -106,3 +106,46 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     return simhash.near_duplicates(read(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order.
+
+    A: under 100 words. B: under 80 distinct words in 100. C: over 10 capitals
+    (A-Z) in 100 characters. D: has one of ``#$%&*|``. E: repeats a text.
+    """
+    white = " \t\n\x0b\f\r"
+    words = F.when(F.col("trimmed") != "", F.split("trimmed", f"[{white}]+")).otherwise(F.array().cast("array<string>"))
+    docs = (read(spark, data_dir, "documents")
+            .select("doc_id", F.coalesce("lang", F.lit("")).alias("part"), F.coalesce("text", F.lit("")).alias("text"))
+            .withColumn("trimmed", F.btrim("text", F.lit(white))).withColumn("words", words)
+            .select("doc_id", "part", F.sha2("text", 256).alias("digest"),
+                    (F.size("words") < 100).alias("short"),
+                    (100 * F.size(F.array_distinct("words")) < 80 * F.size("words")).alias("repetitive"),
+                    (100 * F.length(F.regexp_replace("text", "[^A-Z]+", "")) > 10 * F.length("text")).alias("loud"),
+                    F.col("text").rlike("[#$%&*|]").alias("marked")))
+    labels = (read(spark, data_dir, "labels").groupBy("doc_id")
+              .agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")))
+    labelled = docs.join(labels, "doc_id", "left").fillna(False, ["good", "toxic"])
+    counts = filter_audit.count_repeats(labelled, "digest", "doc_id", [
+        "part", "short", "repetitive", "loud", "marked", "good", "toxic"])
+    return filter_audit.audit_filters(
+        counts, {"A": F.col("short"), "B": F.col("repetitive"), "C": F.col("loud"), "D": F.col("marked"),
+                 "E": F.col("repeats")}, F.col("part"), {"good": F.col("good"), "toxic": F.col("toxic")}, F.col("n"))
+
+
+def label_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector.
+
+    Every seventh vector gets the next label, so that some labels are wrong, as
+    they are in mined data.
+    """
+    rows = read(spark, data_dir, "embeddings").withColumn(
+        "label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    return hard_negatives.mine_hard_negatives(rows, rows.filter(F.col("vec_id") % 100 == 0))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth one."""
+    rows = read(spark, data_dir, "embeddings")
+    return ann_forest.nearest_neighbours(rows, rows.filter(F.col("vec_id") % 20 == 0)).withColumnRenamed("id", "vec_id")
