@@ -53,6 +53,17 @@ def first_of_month(c: ColumnOrName) -> Column:
     return F.trunc(_col(c), "month")
 
 
+def month_number(c: ColumnOrName) -> Column:
+    """Months since year 0, so that successive months differ by one."""
+    return F.year(_col(c)) * 12 + F.month(_col(c)) - 1
+
+
+def first_of_utc_month(c: ColumnOrName) -> Column:
+    """First day of a timestamp's month in UTC, whatever the session's time zone."""
+    days = F.floor(F.unix_seconds(_col(c)) / F.lit(86_400)).cast("int")
+    return F.trunc(F.date_from_unix_date(days), "month")
+
+
 def _fail_unparsable(text: Column, parsed: Column, what: str, context: Column | None) -> Column:
     """``parsed``, or a query failure naming the text when non-null text did not parse."""
     where = [F.lit(" in "), context.cast("string")] if context is not None else []

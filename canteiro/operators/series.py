@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from canteiro.functions.expressions import (
     decimal_text,
     first_of_month,
+    month_number,
     parse_day_first,
     round_half_up,
     try_parse_day_first_strict,
@@ -145,6 +146,24 @@ def compound_monthly_all_series(processed: DataFrame, frequency: str = "daily")
                  .alias("accumulated_percent")))
 
 
+def rates_12_months(processed: DataFrame) -> DataFrame:
+    """Change of every series within each month and over the 12 months ending there.
+
+    Rows equal in series, date and value count once; null dates and values are
+    ignored. Months are aggregated first, and a window over calendar months
+    adds up their logarithms. ``accumulated_12m_percent`` is null unless all 12
+    months have a value: a gap is never bridged by an older month.
+    """
+    observed = (processed.select("series_code", "reference_date", "value").dropDuplicates()
+                .filter(F.col("reference_date").isNotNull() & F.col("value").isNotNull()))
+    months = observed.groupBy("series_code", first_of_month("reference_date").alias("reference_month")).agg(
+        F.sum(_log_growth(F.col("value"), F.col("series_code"))).alias("log_growth"))
+    year = Window.partitionBy("series_code").orderBy(month_number("reference_month")).rangeBetween(-11, 0)
+    whole_year = F.count(F.lit(1)).over(year) == 12
+    return months.select("series_code", "reference_month", _compounded(F.col("log_growth")).alias("monthly_percent"),
+                         F.when(whole_year, _compounded(F.sum("log_growth").over(year))).alias("accumulated_12m_percent"))
+
+
 def macro_indicators(compounded: DataFrame, inflation: DataFrame) -> DataFrame:
     """Monthly compounded rate, inflation and the Fisher real-rate proxy.
 

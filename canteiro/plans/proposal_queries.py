@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from canteiro.operators import history
 from canteiro.operators import portfolio as pf
 from canteiro.operators import proposals as pr
+from canteiro.operators.conformity import conform_proposals as conform
 from canteiro.sources.tables import read_table
 
 
@@ -110,3 +112,15 @@ def portfolio_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identity_gap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.identity_gap_profile(_processed(spark, data_dir))
+
+
+def proposal_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.proposal_history(_raw(spark, data_dir))
+
+
+def portfolio_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.portfolio_position(_raw(spark, data_dir))
+
+
+def conform_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conform(_raw(spark, data_dir), *[read_table(spark, data_dir, name) for name in ("cidades", "padroes", "cenarios")])

@@ -302,3 +302,73 @@ REBUILD_PORTFOLIO_TABLES_SQL = " UNION ALL ".join([
     _served("analytics_carteira_padrao", RISK_MATRIX_SQL, padrao_acabamento="padrao_acabamento",
             cenario_viabilidade="cenario_viabilidade"),
     _served("analytics_pipeline_mensal", MONTHLY_ORIGINATION_SQL, mes_proposta="mes_proposta")])
+
+
+_COMPARED = ["area_construida_m2", "cenario_viabilidade", "cep", "cidade_obra", "custo_construcao", "custo_terreno",
+             "data_conclusao_obra", "data_inicio_obra", "data_proposta", "imposto_estimado", "margem_inicial",
+             "num_subsolos", "outras_despesas", "padrao_acabamento", "qtd_unidades", "regiao_incc", "total_pavimentos",
+             "uf_obra", "valor_financiamento_pretendido", "vgv"]
+
+_CHANGES = ", ".join(f"CASE WHEN v.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in _COMPARED)
+
+# Every landing of an id, numbered in time and joined with its neighbours.
+PROPOSAL_HISTORY_SQL = f"""
+WITH landings AS (
+    SELECT * FROM propostas_raw WHERE id_proposta IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id_proposta, ingested_at ORDER BY {_NEWEST_FIRST}) = 1
+),
+versions AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY id_proposta ORDER BY ingested_at) AS INTEGER) AS versao
+    FROM landings
+)
+SELECT v.id_proposta, v.versao, v.ingested_at AS valido_de, a.ingested_at AS valido_ate, v.cenario_viabilidade, v.vgv,
+       v.valor_financiamento_pretendido, v.margem_inicial,
+       CASE WHEN v.versao = 1 THEN [] ELSE list_filter([{_CHANGES}], lambda c: c IS NOT NULL) END AS colunas_alteradas
+FROM versions v
+LEFT JOIN versions b ON b.id_proposta = v.id_proposta AND b.versao = v.versao - 1
+LEFT JOIN versions a ON a.id_proposta = v.id_proposta AND a.versao = v.versao + 1"""
+
+# For every month, the newest landing of each id before the next month.
+PORTFOLIO_POSITION_SQL = f"""
+WITH months AS (
+    SELECT CAST(unnest(generate_series(date_trunc('month', min(ingested_at)), max(ingested_at), INTERVAL 1 MONTH)) AS DATE)
+           AS mes_posicao
+    FROM propostas_raw WHERE id_proposta IS NOT NULL
+),
+known AS (
+    SELECT * FROM months JOIN propostas_raw ON ingested_at < mes_posicao + INTERVAL 1 MONTH
+    WHERE id_proposta IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY mes_posicao, id_proposta ORDER BY {_NEWEST_FIRST}) = 1
+)
+SELECT mes_posicao, cenario_viabilidade, count(*) AS qtd_propostas, {_money('vgv')} / 1e6 AS vgv_total_mm,
+       {_money('custo_construcao')} / 1e6 AS custo_construcao_total_mm,
+       {_money('valor_financiamento_pretendido')} / 1e6 AS financiamento_total_mm
+FROM known WHERE {_ELIGIBLE} GROUP BY 1, 2"""
+
+
+def _key(text: str) -> str:
+    return f"nfc_normalize(lower(nfc_normalize(trim({text}, ' \t\n\r'))))"
+
+
+def _changed(column: str) -> str:
+    return f"CAST(c.{column} IS DISTINCT FROM r.{column} AS INTEGER)"
+
+
+# Rows are numbered, since some are repeated.
+CONFORM_PROPOSALS_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER () AS n FROM propostas_raw),
+c AS (
+    SELECT r.* REPLACE (
+        coalesce(m.cidade_obra, r.cidade_obra) AS cidade_obra, coalesce(m.uf_obra, r.uf_obra) AS uf_obra,
+        coalesce(m.regiao_incc, r.regiao_incc) AS regiao_incc,
+        coalesce(s.padrao_acabamento, r.padrao_acabamento) AS padrao_acabamento,
+        coalesce(v.cenario_viabilidade, r.cenario_viabilidade) AS cenario_viabilidade,
+        CASE WHEN regexp_full_match(cep, '[0-9]{{8}}') THEN cep[:5] || '-' || cep[6:] ELSE cep END AS cep)
+    FROM r
+    LEFT JOIN cidades m ON {_key('m.cidade_obra')} = {_key('r.cidade_obra')}
+    LEFT JOIN padroes s ON {_key('s.padrao_acabamento')} = {_key('r.padrao_acabamento')}
+    LEFT JOIN cenarios v ON {_key('v.cenario_viabilidade')} = {_key('r.cenario_viabilidade')}
+)
+SELECT c.* EXCLUDE (n), {" + ".join(map(_changed, ["cidade_obra", "uf_obra", "regiao_incc", "padrao_acabamento",
+                                                     "cenario_viabilidade", "cep"]))} AS corrigidas
+FROM c JOIN r ON c.n = r.n"""

@@ -62,6 +62,10 @@ def compound_monthly_all_series(spark: SparkSession, data_dir: str) -> DataFrame
     return sr.compound_monthly_all_series(normalize_series(spark, data_dir))
 
 
+def rates_12_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sr.rates_12_months(normalize_series(spark, data_dir))
+
+
 def macro_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return sr.macro_from_processed(normalize_series(spark, data_dir))
 
