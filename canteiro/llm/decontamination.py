@@ -3,9 +3,11 @@
 Names, numbers and units become typed placeholders, so "Ana buys 3 kg" and
 "Rui buys 7 kg" share a template. Windows of template words are hash-joined
 with those of the benchmark. A document that holds enough of an item's windows
-is then checked slot by slot: along one alignment, each value of the item must
-always stand for the same value in the document, as it does when a question
-was re-parameterised and does not when two texts merely share a template.
+is then checked slot by slot: along the alignment that matches most windows, each
+value of the item must always stand for the same value in the document, as it
+does when a question was re-parameterised and does not when two texts merely
+share a template. Items shorter than a window are one window of their own
+length, and must have kept their values.
 
 A capital letter that opens a sentence or line may begin a name or any other
 word, so texts are compared in two readings: with these words as they stand,
@@ -14,6 +16,8 @@ and with each of them as a placeholder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,28 +44,40 @@ def typed(text: Column) -> Column:
     return F.lower(F.when(text.rlike("[0-9]"), united).otherwise(named))
 
 
-def template(words: Column) -> Column:
-    """Typed words with the placeholders' values removed."""
-    return F.transform(words, lambda w: F.when(w.between(NAME, LAST), F.substring(w, 1, 1)).otherwise(w))
+def template_hashes(words: Column) -> Column:
+    """A hash of each typed word; of placeholders, only the type counts."""
+    return F.transform(words, lambda w: F.xxhash64(F.when(w.between(NAME, LAST), F.substring(w, 1, 1)).otherwise(w)))
 
 
 def read_twice(texts: DataFrame, key: str) -> DataFrame:
     """One row per text and reading: the key, ``_reading`` (0 with opening words
     as they stand, 1 with them as names) and the typed ``_words``."""
-    word = rf"[\p{{L}}{NAME}{UNIT}][\p{{L}}\p{{N}}]*|{NUMBER}[0-9]+(?:[.,][0-9]+)*|\p{{N}}[\p{{L}}\p{{N}}]*"
+    word = rf"[\p{{L}}{NAME}{UNIT}][\p{{L}}\p{{N}}]*|{NUMBER}[0-9]+(?:[.,][0-9]+)*+|\p{{N}}[\p{{L}}\p{{N}}]*"
     both = F.array(F.translate("_typed", OPENING, ""), F.translate("_typed", OPENING, NAME))
     return (texts.select(key, typed(F.col("_text")).alias("_typed"))
             .select(key, F.posexplode(both).alias("_reading", "_typed"))
             .select(key, "_reading", F.regexp_extract_all("_typed", F.lit(word), F.lit(0)).alias("_words")))
 
 
-def windows_by_position(read: DataFrame, keys: list[str], size: int, position: str) -> DataFrame:
-    """One row per ``size`` successive template words: the keys, the position
-    of the first and the hash ``window`` of the words and their reading."""
-    starts = F.when(F.size("_words") >= size, F.sequence(F.lit(0), F.size("_words") - size))
-    hashes = F.transform(starts, lambda i: F.xxhash64("_reading", *[F.get("_words", i + k) for k in range(size)]))
-    return (read.withColumn("_words", template(F.col("_words")))
-            .select(*keys, F.posexplode(hashes).alias(position, "window")))
+def windows_by_position(read: DataFrame, keys: list[str], sizes: list[int], position: str) -> DataFrame:
+    """One row per run of as many successive template words as one of
+    ``sizes``: the keys, the position of the first word and the hash ``window``
+    of the words and their reading."""
+    count = F.size("_words")
+
+    def runs(size: int) -> Column:
+        starts = F.when(count >= size, F.sequence(F.lit(0), count - size))
+        return F.transform(starts, lambda i: F.xxhash64("_reading", *[F.get("_words", i + k) for k in range(size)]))
+
+    def filled(size: int) -> Column:
+        """With a null for each word that no run starts at, so that positions stay in step."""
+        return F.concat(F.coalesce(runs(size), F.array().cast("array<long>")),
+                        F.array_repeat(F.lit(None).cast("long"), F.least(count, F.lit(size - 1))))
+
+    every = runs(sizes[0]) if len(sizes) == 1 else F.concat(*map(filled, sizes))
+    return (read.withColumn("_words", template_hashes(F.col("_words")))
+            .select(*keys, count.alias("_count"), F.posexplode(every).alias(position, "window"))
+            .filter(F.col("window").isNotNull()).withColumn(position, F.col(position) % F.col("_count")).drop("_count"))
 
 
 def slots(read: DataFrame, keys: list[str], position: str, value: str) -> DataFrame:
@@ -88,7 +104,12 @@ def telling_windows(wanted: DataFrame, coverage: float) -> DataFrame:
             .select("_item", "window"))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+def document_key(id_col: str, text_col: str) -> Column:
+    """A key that is never null: the id, and for documents without one a hash of the text."""
+    return F.struct(F.col(id_col).alias("id"), F.when(F.col(id_col).isNull(), F.xxhash64(text_col)).alias("text"))
+
+
+def leaks_by_key(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text", window: int = 5,
                coverage: float = 0.8, consistency: float = 0.8) -> DataFrame:
     """One row per document and benchmark item that it contains: both ids,
@@ -97,56 +118,73 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     the document) and ``consistent`` (share that map to one value only).
 
     A pair is returned from the given ``coverage`` and ``consistency`` on; an
-    item without placeholders is consistent. Null or empty texts, and items
-    shorter than a window, match nothing. Documents are read whole, whatever
-    their length. Repeated rows give one result per id. Of the two readings the
-    one that covers more counts. An item with fewer other words than a window
-    has is not read with its opening words as placeholders: what is left of it
-    would fit any text.
+    item without placeholders is consistent. Null or empty texts match nothing.
+    Documents are read whole, whatever their length. Repeated rows give one
+    result per id; documents without an id are told apart by their text. Of the
+    two readings the one that covers more counts. An item with fewer other words
+    than a window has is not read with its opening words as placeholders: what
+    is left of it would fit any text.
     """
-    texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text"))
+    texts = docs.select(document_key(id_col, text_col).alias("_doc"), F.col(text_col).alias("_text"))
     plain = F.size(F.filter("_words", lambda w: ~w.between(NAME, LAST)))
     items = (read_twice(benchmark.select(F.col(item_col).alias("_item"), F.col(item_text_col).alias("_text")), "_item")
-             .filter((F.col("_reading") == 0) | (plain >= window))
+             .filter((F.size("_words") > 0) & ((F.col("_reading") == 0) | (plain >= window)))
+             .withColumn("_size", F.least(F.size("_words"), F.lit(window)))
              .withColumn("_item", F.struct(F.col("_item").alias("id"), F.col("_reading").alias("reading"))))
-    wanted = windows_by_position(items, ["_item"], window, "_item_at").checkpoint()
+    lengths = sorted(row["_size"] for row in items.select("_size").distinct().collect()) or [window]
+    wanted = reduce(DataFrame.unionByName, [
+        windows_by_position(items.filter(F.col("_size") == size), ["_item", "_size"], [size], "_item_at")
+        for size in lengths]).checkpoint()
     small = F.broadcast if wanted.count() <= BROADCAST_WINDOWS else (lambda table: table)
-    sizes = wanted.groupBy("_item").agg(F.count_distinct("window").alias("_windows"))
-    hits = (windows_by_position(read_twice(texts, "_doc"), ["_doc"], window, "_doc_at")
+    sizes = wanted.groupBy("_item", "_size").agg(F.count_distinct("window").alias("_windows"))
+    hits = (windows_by_position(read_twice(texts, "_doc"), ["_doc"], lengths, "_doc_at")
             .join(small(wanted.select("window").distinct()), "window", "left_semi").checkpoint())
     candidates = (hits.join(small(telling_windows(wanted, coverage)), "window")
                   .select("_doc", "_item").distinct())
-    found = (hits.join(candidates, "_doc").join(small(wanted), ["_item", "window"])
+    found = (hits.join(candidates, "_doc").join(small(wanted.drop("_size")), ["_item", "window"])
              .withColumn("_shift", F.col("_doc_at") - F.col("_item_at")).checkpoint())
     covered = (found.groupBy("_doc", "_item").agg(F.count_distinct("window").alias("_found"))
                .join(small(sizes), "_item")
                .withColumn("coverage", F.col("_found") / F.col("_windows"))
-               .filter(F.col("coverage") >= coverage).select("_doc", "_item", "coverage").checkpoint())
-
-    reach = F.explode(F.sequence(F.col("_item_at"), F.col("_item_at") + window - 1))
-    aligned = (found.join(covered, ["_doc", "_item"], "left_semi")
-               .select("_doc", "_item", "_shift", reach.alias("_at"))
-               .join(slots(items, ["_item"], "_at", "_asked"), ["_item", "_at"]).distinct()
+               .filter(F.col("coverage") >= coverage).select("_doc", "_item", "_size", "coverage").checkpoint())
+
+    pair = Window.partitionBy("_doc", "_item")
+    alignments = (found.join(covered, ["_doc", "_item"], "left_semi").groupBy("_doc", "_item", "_shift")
+                  .agg(F.count(F.lit(1)).alias("_matched"), F.collect_list("_item_at").alias("_starts"))
+                  .withColumn("_most", F.max("_matched").over(pair)).filter(F.col("_matched") == F.col("_most"))
+                  .join(covered.select("_doc", "_item", "_size"), ["_doc", "_item"])
+                  .select("_doc", "_item", "_shift", F.array_distinct(F.flatten(F.transform(
+                      "_starts", lambda at: F.sequence(at, at + F.col("_size") - 1)))).alias("_places")))
+    aligned = (alignments.select("_doc", "_item", "_shift", F.explode("_places").alias("_at"))
+               .join(slots(items, ["_item"], "_at", "_asked"), ["_item", "_at"])
                .withColumn("_doc_at", F.col("_at") + F.col("_shift")))
     held = read_twice(texts.join(covered.select("_doc").distinct(), "_doc", "left_semi"), "_doc")
     filled = slots(held.filter("_reading = 1"), ["_doc"], "_doc_at", "_given")
+    best = F.max(F.struct("consistent", (-F.col("changed")).alias("kept"), "slots"))
     values = (aligned.join(filled, ["_doc", "_doc_at"])
               .groupBy("_doc", "_item", "_shift", "_asked")
               .agg(F.count_distinct("_given").alias("_meanings"),
                    F.bool_or(F.col("_given") != F.col("_asked")).alias("_changed"))
-              .groupBy("_doc", "_item")
+              .groupBy("_doc", "_item", "_shift")
               .agg(F.count(F.lit(1)).alias("slots"), F.count_if("_changed").alias("changed"),
-                   F.avg((F.col("_meanings") == 1).cast("double")).alias("consistent")))
+                   F.avg((F.col("_meanings") == 1).cast("double")).alias("consistent"))
+              .groupBy("_doc", "_item").agg(best.alias("_best"))
+              .select("_doc", "_item", "_best.slots", (-F.col("_best.kept")).alias("changed"), "_best.consistent"))
     return (covered.join(values, ["_doc", "_item"], "left")
             .fillna({"slots": 0, "changed": 0, "consistent": 1.0})
-            .filter(F.col("consistent") >= consistency)
+            .filter((F.col("consistent") >= consistency) & ((F.col("_size") == window) | (F.col("changed") == 0)))
             .groupBy("_doc", F.col("_item.id").alias("_id"))
             .agg(F.max(F.struct("coverage", -F.col("_item.reading"), "slots", "changed", "consistent")).alias("_best"))
-            .select(F.col("_doc").alias(id_col), F.col("_id").alias(item_col),
+            .select("_doc", F.col("_doc.id").alias(id_col), F.col("_id").alias(item_col),
                     *[F.col(f"_best.{name}") for name in ("coverage", "slots", "changed", "consistent")]))
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+    """The benchmark items in each document (see ``leaks_by_key``)."""
+    return leaks_by_key(docs, benchmark, id_col, **options).drop("_doc")
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` without the rows that contain a benchmark item."""
-    leaked = find_leaks(docs, benchmark, id_col, **options).select(F.col(id_col).alias("_leaked")).distinct()
-    return docs.join(leaked, docs[id_col] == leaked["_leaked"], "left_anti")
+    leaked = leaks_by_key(docs, benchmark, id_col, text_col, **options).select("_doc").distinct()
+    return docs.join(leaked, document_key(id_col, text_col) == leaked["_doc"], "left_anti")

@@ -3,11 +3,13 @@
 Three patterns find assigned passwords and tokens, access-key ids and long
 hexadecimal strings. Other unbroken strings are judged by a battery of tests.
 The encoding (hexadecimal, base32 or base64) is inferred from the characters,
-which become numbers. A chi-squared statistic measures how evenly the alphabet
-is used: its p-value is the chance that ordinary text of that length looks as
-even, so short strings need stronger evidence. A false-discovery threshold
-over all strings of the corpus decides which are too even to be text. What is
-left must also pass for random in a runs test and a serial-correlation test.
+which become numbers. A string is reported if it passes for random and not for
+text. It passes for random in a chi-squared test of how evenly the alphabet is
+used, a runs test and a serial-correlation test. Its p-value as text is the
+chance that ordinary text of its length uses the alphabet as evenly and has as
+many groups of digits, so short strings need stronger evidence. A
+false-discovery threshold over all strings of the corpus with the same encoding
+and about the same length decides which p-values are too small for text.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ ENCODINGS = (
     (r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 3.2),
 )
 BINS_PER_DECADE = 20
+DIGITS_EVERY = 40                # characters of ordinary text without spaces per group of digits
 SPAN = "array<struct<start:int,kind_order:int,end:int,kind:string>>"
 
 
@@ -64,14 +67,16 @@ def upper_tail(z: Column) -> Column:
 
 
 def with_randomness(strings: DataFrame, column: str) -> DataFrame:
-    """Add ``p_text``, the chance that ordinary text of the string's length
-    uses its alphabet as evenly, and ``p_random``, the smaller p-value of the
-    runs and serial-correlation tests under randomness, corrected for two."""
+    """Add ``p_text``, the chance that ordinary text of the string's length uses
+    its alphabet as evenly and has as many groups of digits, ``p_random``, the
+    smallest p-value of the uniformity, runs and serial-correlation tests under
+    randomness, corrected for three, and ``class``, the encoding and the power
+    of two below the length."""
     string = F.regexp_replace(F.translate(column, "-_", "+/"), "=+$", "")
     encoding = F.coalesce(*[F.when(string.rlike(pattern), F.struct(F.lit(alphabet).alias("alphabet"),
                                                                   F.lit(excess).alias("excess")))
                             for pattern, alphabet, excess in ENCODINGS])
-    size, n = F.length("_encoding.alphabet"), F.size("_values")
+    size, n, half = F.length("_encoding.alphabet"), F.size("_values"), F.length("_encoding.alphabet") / 2
 
     def total(values: Column, term) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda sum_, v: sum_ + term(v))
@@ -79,38 +84,52 @@ def with_randomness(strings: DataFrame, column: str) -> DataFrame:
     pairs = F.zip_with(F.slice("_values", 1, n - 1), F.slice("_values", 2, n - 1),
                        lambda a, b: F.struct(a.alias("a"), b.alias("b")))
     counts = F.transform(F.array_distinct("_values"), lambda v: F.size(F.filter("_values", lambda w: w == v)))
-    even = size / n * total(counts, lambda c: c * c) - n
+    sums = {  # each takes one pass over the string, and later formulas use only these
+        "_squares": total(counts, lambda c: c * c),
+        "_high": total(F.col("_values"), lambda v: (v >= half).cast("double")),
+        "_turns": total(pairs, lambda p: ((p["a"] >= half) != (p["b"] >= half)).cast("double")),
+        "_sum": total(F.col("_values"), lambda v: v),
+        "_power": total(F.col("_values"), lambda v: v * v),
+        "_products": total(pairs, lambda p: p["a"] * p["b"]),
+    }
+    even = size / n * F.col("_squares") - n
     text_even = (size - 1) + n * F.col("_encoding.excess")
     spread = F.sqrt(2 * (size - 1) + 4 * n * F.col("_encoding.excess"))
-    high = total(F.col("_values"), lambda v: (v >= size / 2).cast("double"))
-    runs = 1 + total(pairs, lambda p: ((p["a"] >= size / 2) != (p["b"] >= size / 2)).cast("double"))
-    expected = 1 + 2 * high * (n - high) / n
+    expected = 1 + 2 * F.col("_high") * (n - F.col("_high")) / n
     runs_spread = F.sqrt(F.greatest((expected - 1) * (expected - 2) / (n - 1), F.lit(1e-9)))
-    mean = total(F.col("_values"), lambda v: v) / n
-    variance = total(F.col("_values"), lambda v: (v - mean) * (v - mean))
-    serial = total(pairs, lambda p: (p["a"] - mean) * (p["b"] - mean)) / F.greatest(variance, F.lit(1e-9))
-    largest = F.greatest(F.abs((runs - expected) / runs_spread), F.abs(serial) * F.sqrt(n))
+    mean = F.col("_sum") / n
+    ends = F.get("_values", F.lit(0)) + F.get("_values", n - 1)
+    together = F.col("_products") - mean * (2 * F.col("_sum") - ends) + (n - 1) * mean * mean
+    serial = together / F.greatest(F.col("_power") - n * mean * mean, F.lit(1e-9))
+    uneven = (even - (size - 1)) / F.sqrt(2 * (size - 1))
+    # Chernoff's bound for so many groups, if they are Poisson distributed
+    groups, usual = F.regexp_count(string, F.lit("[0-9]+")), n / F.lit(DIGITS_EVERY)
+    digits = F.when(groups > usual, F.exp(groups - usual + groups * F.log(usual / groups))).otherwise(1.0)
+    largest = F.greatest(uneven, F.abs((1 + F.col("_turns") - expected) / runs_spread), F.abs(serial) * F.sqrt(n))
     return (strings.withColumn("_encoding", encoding)
             .withColumn("_values", F.transform(F.split(string, ""), lambda c: F.instr("_encoding.alphabet", c) - 1))
-            .withColumn("p_text", upper_tail((text_even - even) / spread))
-            .withColumn("p_random", F.least(F.lit(1.0), 4 * upper_tail(largest)))
-            .drop("_encoding", "_values"))
+            .withColumns(sums)
+            .withColumn("p_text", digits * upper_tail((text_even - even) / spread))
+            .withColumn("p_random", F.least(F.lit(1.0), 6 * upper_tail(largest)))
+            .withColumn("class", F.concat_ws(":", "_encoding.alphabet", F.floor(F.log2(n))))
+            .drop("_encoding", "_values", *sums))
 
 
-def discovery_threshold(p_values: DataFrame, column: str, rate: float) -> float:
-    """The Benjamini-Hochberg threshold: the largest p with at most ``rate``
-    false discoveries expected below it. P-values are counted in narrow bins
-    and taken at their bin's upper edge, which errs towards fewer discoveries.
-    Only the threshold reaches the driver."""
+def discovery_thresholds(p_values: DataFrame, column: str, rate: float) -> DataFrame:
+    """Per ``class`` the largest p with at most ``rate`` false discoveries
+    expected below it (``threshold``), by Benjamini and Hochberg's rule.
+
+    P-values are counted in narrow bins and taken at their bin's upper edge,
+    which errs towards fewer discoveries.
+    """
     level = F.least(F.floor(-F.log10(F.greatest(column, F.lit(1e-30))) * BINS_PER_DECADE), F.lit(600))
-    bins = p_values.groupBy(level.alias("bin")).count()
-    upper = F.pow(F.lit(10.0), -F.col("bin") / BINS_PER_DECADE)
-    smaller = F.sum("count").over(Window.orderBy(F.desc("bin")))
-    every = F.sum("count").over(Window.orderBy(F.desc("bin")).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing))
-    found = (bins.select(upper.alias("p"), smaller.alias("smaller"), every.alias("every"))
-             .filter(F.col("p") * F.col("every") <= rate * F.col("smaller")).agg(F.max("p")).first()[0])
-    return found or 0.0
+    bins = p_values.groupBy("class", level.alias("bin")).count()
+    every = Window.partitionBy("class")
+    p = F.pow(F.lit(10.0), -F.col("bin") / BINS_PER_DECADE)
+    smaller = F.sum("count").over(every.orderBy(F.desc("bin")))
+    return (bins.select("class", p.alias("p"), smaller.alias("smaller"), F.sum("count").over(every).alias("tested"))
+            .filter(F.col("p") * F.col("tested") <= rate * F.col("smaller"))
+            .groupBy("class").agg(F.max("p").alias("threshold")))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -127,17 +146,17 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     text = F.coalesce(F.col(text_col), F.lit(""))
     by_pattern = F.concat(*[pattern_spans(text, kind, order, *rule)
                             for order, (kind, *rule) in enumerate(PATTERNS)])
-    others = pattern_spans(text, "random", len(PATTERNS), CANDIDATE, 0, 20)
-    scanned = (docs.select(F.col(id_col), by_pattern.alias("_known"), others.alias("_others"), text.alias("_text"))
-               .withColumn("_others", F.filter("_others", lambda s: ~F.exists(
-                   "_known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))))
-               .withColumn("_others", F.transform("_others", lambda s: F.struct(
-                   s.alias("span"), F.substring(F.col("_text"), s["start"] + 1, s["end"] - s["start"]).alias("string"))))
-               .select(F.expr("uuid()").alias("_row"), id_col, "_known", "_others").checkpoint())
+    others = F.arrays_zip(pattern_spans(text, "random", len(PATTERNS), CANDIDATE, 0, 20).alias("span"),
+                          F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("string"))
+    scanned = (docs.select(F.col(id_col), by_pattern.alias("_known"), others.alias("_others"))
+               .select(F.expr("uuid()").alias("_row"), id_col, "_known", F.filter("_others", lambda s: ~F.exists(
+                   "_known", lambda k: (k["start"] < s["span"]["end"]) & (s["span"]["start"] < k["end"]))).alias("_others"))
+               .checkpoint())
     tested = with_randomness(scanned.select("_row", F.explode("_others").alias("_other"))
                              .select("_row", "_other.*"), "string").checkpoint()
-    threshold = discovery_threshold(tested, "p_text", false_discoveries)
-    random = (tested.filter((F.col("p_text") <= threshold) & (F.col("p_random") >= randomness))
+    thresholds = discovery_thresholds(tested, "p_text", false_discoveries)  # one row per encoding and length class
+    random = (tested.join(F.broadcast(thresholds), "class")
+              .filter((F.col("p_text") <= F.col("threshold")) & (F.col("p_random") >= randomness))
               .groupBy("_row").agg(F.collect_list("span").alias("_random")))
     return scanned.join(random, "_row", "left").select(
         id_col, F.array_sort(F.concat("_known", F.coalesce("_random", F.array().cast(SPAN)))).alias("secrets"))
