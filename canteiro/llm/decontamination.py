@@ -52,11 +52,14 @@ def template_hashes(words: Column) -> Column:
 def read_twice(texts: DataFrame, key: str) -> DataFrame:
     """One row per text and reading: the key, ``_reading`` (0 with opening words
     as they stand, 1 with them as names) and the typed ``_words``."""
-    word = rf"[\p{{L}}{NAME}{UNIT}][\p{{L}}\p{{N}}]*|{NUMBER}[0-9]+(?:[.,][0-9]+)*+|\p{{N}}[\p{{L}}\p{{N}}]*"
-    both = F.array(F.translate("_typed", OPENING, ""), F.translate("_typed", OPENING, NAME))
-    return (texts.select(key, typed(F.col("_text")).alias("_typed"))
-            .select(key, F.posexplode(both).alias("_reading", "_typed"))
-            .select(key, "_reading", F.regexp_extract_all("_typed", F.lit(word), F.lit(0)).alias("_words")))
+    word = rf"[\p{{L}}{NAME}{UNIT}{OPENING}][\p{{L}}\p{{N}}]*|{NUMBER}[0-9]+(?:[.,][0-9]+)*+|\p{{N}}[\p{{L}}\p{{N}}]*"
+
+    def opening(as_name: Column) -> Column:
+        """The words with the mark of opening words removed or turned into that of names."""
+        return F.transform("_marked", lambda w: F.when(w < OPENING, w).otherwise(F.concat(as_name, F.substring(w, 2, 1 << 30))))
+
+    return (texts.select(key, F.regexp_extract_all(typed(F.col("_text")), F.lit(word), F.lit(0)).alias("_marked"))
+            .select(key, F.posexplode(F.array(opening(F.lit("")), opening(F.lit(NAME)))).alias("_reading", "_words")))
 
 
 def windows_by_position(read: DataFrame, keys: list[str], sizes: list[int], position: str) -> DataFrame:
