@@ -71,15 +71,19 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
                  iterations: int = 100) -> ToxicityModel:
     """Learn from labelled texts; ``label_col`` holds 1 for toxic, 0 for not.
 
-    The sample is bounded: about ``documents`` rows, chosen by a hash of the
-    text. Null labels are left out and null texts count as empty. If all
+    The sample is bounded: about ``documents`` distinct texts, chosen by a hash
+    of the text; a text counts once, however often it is repeated, and as toxic
+    if any of its labels says so. Null labels are left out and null texts count as empty. If all
     labels are equal, the model gives every text the same score; without any
     labelled row, one near 0.
     """
-    known = labelled.filter(F.col(label_col).isNotNull())
-    chosen = F.pmod(F.xxhash64(text_col), F.lit(max(1, known.count()))) < documents
-    sample = known.filter(chosen).select(F.col(label_col).cast("double").alias("label"),
-                                         hashed_terms(F.col(text_col)).alias("terms")).checkpoint()
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    known = labelled.filter(F.col(label_col).isNotNull()).select(
+        F.col(label_col).cast("double").alias("label"), text.alias("text"), F.xxhash64(text).alias("digest"))
+    texts = known.agg(F.approx_count_distinct("digest")).first()[0]
+    sample = (known.filter(F.pmod("digest", F.lit(max(1, texts))) < documents)
+              .groupBy("digest").agg(F.max("label").alias("label"), F.any_value("text").alias("text"))
+              .select("label", hashed_terms(F.col("text")).alias("terms")).checkpoint())
     terms = associated_terms(sample, features)
     share = sample.agg(F.avg("label")).first()[0] or 0.0
     if share in (0.0, 1.0) or not len(terms):

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAGIC = b"\x1f\x8b\x08"
@@ -27,6 +27,13 @@ RECORDS = ("archive string, offset long, record_type string, record_id string, t
            "refers_to string, payload_digest string, payload_bytes long, payload binary")
 
 
+def full_address(spark: SparkSession, folder: str) -> str:
+    """``folder`` with the scheme and host of the file system it lies in."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    qualified = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return re.sub(r"^file:/+", "file:///", qualified)
+
+
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -59,10 +66,12 @@ def write_warc(pages: DataFrame, folder: str, id_col: str = "page_id", url_col:
     smallest id becomes a response and the others revisit it. A null page body
     is an empty payload, a null address is left out, a null id is written as
     ``None``; rows that repeat id and payload are alike. ``folder`` must be
-    reachable from every executor by its URI. A repeated task writes a file of
+    reachable from every executor; one without a scheme lies in Spark's default
+    file system, and ``archive`` is always a full address. A repeated task writes a file of
     a new name, and only files of successful tasks are returned.
     """
     from pyspark import TaskContext
+    folder = full_address(pages.sparkSession, folder)
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("uri"),
                         F.encode(F.coalesce(html_col, F.lit("")), "UTF-8").alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
@@ -75,13 +84,13 @@ def write_warc(pages: DataFrame, folder: str, id_col: str = "page_id", url_col:
         from pyarrow.fs import FileSystem
         store, root = FileSystem.from_uri(folder)
         store.create_dir(root)
-        name = f"{root}/part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}.warc.gz"
-        with store.open_output_stream(name, compression=None) as archive:
+        name = f"part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}.warc.gz"
+        with store.open_output_stream(f"{root}/{name}", compression=None) as archive:
             for batch in batches:
                 for page_id, uri, payload, refers_to in zip(*batch.columns):
                     archive.write(warc_record(page_id.as_py(), uri.as_py(), payload.as_py(), refers_to.as_py(), date))
             size = archive.tell()
-        yield pa.RecordBatch.from_pydict({"archive": [name], "size": [size]})
+        yield pa.RecordBatch.from_pydict({"archive": [f"{folder}/{name}"], "size": [size]})
 
     return (rows.join(revisits, ["id", "digest"], "left").select("id", "uri", "payload", "refers_to")
             .mapInArrow(write, "archive string, size long").checkpoint())
