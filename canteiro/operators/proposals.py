@@ -137,12 +137,15 @@ def identity_violation_rows(kpis: DataFrame,
             .filter(F.abs(F.col("diferenca")) > F.lit(tolerance)))
 
 
+def violation_count(tolerance: float = IDENTITY_TOLERANCE) -> Column:
+    """How many rows break the cost-plus-margin identity, as an aggregate."""
+    return F.count_if(F.abs(identity_gap()) > F.lit(tolerance)).cast("long")
+
+
 def identity_violations(kpis: DataFrame,
                         tolerance: float = IDENTITY_TOLERANCE) -> DataFrame:
     """One row: how many rows break the cost-plus-margin identity."""
-    return kpis.agg(
-        F.count_if(F.abs(identity_gap()) > F.lit(tolerance)).cast("long")
-        .alias("identity_violations"))
+    return kpis.agg(violation_count(tolerance).alias("identity_violations"))
 
 
 def identity_gap_profile(kpis: DataFrame, tolerance: float = IDENTITY_TOLERANCE) -> DataFrame:

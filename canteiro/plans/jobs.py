@@ -8,6 +8,8 @@ the same input replace the tables with identical content.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from canteiro.operators import series as sr
 from canteiro.operators.underwriting import as_raw_landing
 from canteiro.schemas import PAYLOAD_FILES, RAW_PROPOSALS, SERIES_CATALOG
 from canteiro.sources import payloads as pl
-from canteiro.sources.warehouse import GateFailed, publish_table, register_published, require_tables
+from canteiro.sources.warehouse import GateFailed, publish_table, require_tables
 
 PROCESSED_TABLE = "processed_empreendimentos"
 REJECTED_TABLE = "quarantine_propostas"
@@ -49,16 +51,16 @@ def identity_gate(spark: SparkSession, warehouse_dir: str, on_violation: str = "
                   tolerance: float = pr.IDENTITY_TOLERANCE):
     """Write every processed row that breaks cost + margin = VGV beyond
     ``tolerance`` to the violations table, then fail if there is any, unless
-    ``on_violation`` is ``"record"``."""
+    ``on_violation`` is ``"record"``. Their number was counted as
+    ``violations`` while the rows were written."""
     check_choice(on_violation, ("fail", "record"))
 
-    def gate(processed: DataFrame) -> None:
+    def gate(processed: DataFrame, observed: Mapping[str, int]) -> None:
         bad = publish_table(spark, pr.identity_violation_rows(processed, tolerance), VIOLATIONS_TABLE,
                             warehouse_dir, may_be_empty=True)
-        n = bad.count()
-        if n and on_violation == "fail":
+        if observed["violations"] and on_violation == "fail":
             ids = [r.id_proposta for r in bad.select("id_proposta").limit(_IDS_SHOWN).collect()]
-            raise GateFailed(f"{n} proposals break cost + margin = VGV by more than {tolerance}, "
+            raise GateFailed(f"{observed['violations']} proposals break cost + margin = VGV by more than {tolerance}, "
                              f"among them {', '.join(map(str, ids))}; all are in {VIOLATIONS_TABLE}, "
                              "and nothing else was published")
     return gate
@@ -93,7 +95,8 @@ def publish_processed(spark: SparkSession, raw: DataFrame, warehouse_dir: str,
                       on_violation: str = "fail") -> DataFrame:
     """Publish the processed proposals of ``raw`` behind the identity gate."""
     return publish_table(spark, pr.processed_proposals(raw), PROCESSED_TABLE, warehouse_dir,
-                         gates=(identity_gate(spark, warehouse_dir, on_violation),))
+                         gates=(identity_gate(spark, warehouse_dir, on_violation),),
+                         observe={"violations": pr.violation_count()})
 
 
 def publish_portfolio_tables(spark: SparkSession, processed: DataFrame, warehouse_dir: str) -> dict[str, DataFrame]:
@@ -108,7 +111,6 @@ def rebuild_portfolio_tables(spark: SparkSession, warehouse_dir: str) -> dict[st
     The raw landing is not read. Fails naming the processed table if it was
     never published, before anything is written.
     """
-    register_published(spark, warehouse_dir, [PROCESSED_TABLE])
     require_tables(spark, [PROCESSED_TABLE])
     return publish_portfolio_tables(spark, spark.table(PROCESSED_TABLE), warehouse_dir)
 
@@ -141,7 +143,6 @@ def validate_published_rates(spark: SparkSession, catalog: DataFrame, warehouse_
     """
     check_choice(on_failed_checks, ("fail", "report"))
     tables = [PROCESSED_SERIES_TABLE, MACRO_TABLE]
-    register_published(spark, warehouse_dir, tables)
     require_tables(spark, tables)
     report = publish_table(spark, qc.quality_report(*map(spark.table, tables), catalog), QUALITY_TABLE,
                            warehouse_dir, audit=True).drop("created_at")

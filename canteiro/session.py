@@ -76,9 +76,9 @@ def materialize(spark: SparkSession, df):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, in any file system Spark can reach."""
+    """Whether a file or folder matches ``path``, in any file system Spark can reach."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+    return bool(location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location))
 
 
 def remove_new_folder(spark: SparkSession, folder: str) -> None:

@@ -1,68 +1,52 @@
 """Incremental store of current proposal versions, merged by id.
 
-The store is a log of landed raw rows: each batch appends only the versions
-it makes current, and reading takes the newest landed row per ``id_proposta``,
-eligible or not (an ineligible newest version must still hide older eligible
-ones). So:
+The store is an ordinary catalog table of landed raw rows, bucketed by
+``id_proposta``. Each batch appends only the versions it makes current, and
+reading takes the newest landed row per id, eligible or not (an ineligible
+newest version must still hide older eligible ones). So:
 
 * a small batch writes little, whatever the size of the store;
+* merging shuffles the batch, never the stored rows, which lie bucketed by id;
 * a late row with an older landing time never replaces a newer one;
 * applying a batch twice, or replaying it after a crash, changes nothing;
 * the result does not depend on how rows were split into batches.
 
-``compact`` starts a new generation that holds one version per id. The
-processed proposal table is the eligible part of the store, typed, with the
-credit indicators.
+The processed proposal table is the eligible part of the store, typed, with
+the credit indicators.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from canteiro.operators import proposals as pr
 from canteiro.schemas import RAW_PROPOSALS
 from canteiro.session import materialize, path_exists
 
-_GENERATION = T.StructType([T.StructField("generation", T.IntegerType())])
+BUCKETS = 64
 
 
 def _path(store_dir: str, part: str) -> str:
     return f"{store_dir.rstrip('/')}/{part}"
 
 
-def _generation(spark: SparkSession, store_dir: str) -> int:
-    """The newest generation that was written whole; 0 before any compaction."""
-    complete = _path(store_dir, "generations")
-    if not path_exists(spark, complete):
-        return 0
-    return spark.read.schema(_GENERATION).parquet(complete).agg(F.max("generation")).first()[0]
-
-
-def _append_versions(versions: DataFrame, store_dir: str, generation: int, mode: str = "append") -> None:
-    versions.write.mode(mode).parquet(f"{_path(store_dir, 'versions')}/generation={generation}")
+def versions_table(spark: SparkSession, store_dir: str) -> str:
+    """The catalog table over the store's rows; defined if the catalog has none."""
+    name = f"proposal_versions_{hashlib.sha256(store_dir.rstrip('/').encode()).hexdigest()[:16]}"
+    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in RAW_PROPOSALS)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+              f"CLUSTERED BY (id_proposta) SORTED BY (id_proposta) INTO {BUCKETS} BUCKETS "
+              f"LOCATION '{_path(store_dir, 'versions')}'")
+    return name
 
 
 def read_versions(spark: SparkSession, store_dir: str) -> DataFrame:
     """Current raw version per id; empty for a new store."""
-    folder = f"{_path(store_dir, 'versions')}/generation={_generation(spark, store_dir)}"
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], RAW_PROPOSALS)
-    return pr.latest_per_key(spark.read.schema(RAW_PROPOSALS).parquet(folder), "id_proposta", "ingested_at")
-
-
-def compact(spark: SparkSession, store_dir: str) -> None:
-    """Start a new generation with one version per id.
-
-    Readers and writers move to it once it is complete; run it while no batch
-    is being applied. The older generation's files are left in place.
-    """
-    following = _generation(spark, store_dir) + 1
-    _append_versions(read_versions(spark, store_dir), store_dir, following, mode="overwrite")
-    spark.createDataFrame([(following,)], _GENERATION).write.mode("append").parquet(_path(store_dir, "generations"))
+    return pr.latest_per_key(spark.table(versions_table(spark, store_dir)), "id_proposta", "ingested_at")
 
 
 def processed_view(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -123,7 +107,7 @@ def commit_batch(spark: SparkSession, prepared: PreparedBatch, store_dir: str,
         bad.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(listed)
     n_changed = changed.count()
     if n_changed:
-        _append_versions(changed, store_dir, _generation(spark, store_dir))
+        changed.repartition(BUCKETS, "id_proposta").write.insertInto(versions_table(spark, store_dir))
     return {"versions_appended": n_changed, "violations": n_bad}
 
 

@@ -33,6 +33,11 @@ def has_log(spark: SparkSession, store_dir: str) -> bool:
     return path_exists(spark, delta_log_path(store_dir))
 
 
+def has_finished_batch(spark: SparkSession, store_dir: str) -> bool:
+    """Whether a batch was logged whole; one that failed may have left a folder."""
+    return path_exists(spark, f"{delta_log_path(store_dir)}/stream=*/batch_id=*/_SUCCESS")
+
+
 def _batch_path(store_dir: str, stream: str, batch_id: int) -> str:
     key = hashlib.sha256(stream.encode()).hexdigest()[:16]
     return f"{delta_log_path(store_dir)}/stream={key}/batch_id={batch_id}"
@@ -57,7 +62,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, store_dir: str, batch_id:
     log = _batch_path(store_dir, stream, batch_id)
     if not path_exists(spark, f"{log}/_SUCCESS"):
         parts = _shares(prepared.before, -1).unionByName(_shares(prepared.after, 1))
-        if not has_log(spark, store_dir):
+        if not has_finished_batch(spark, store_dir):
             parts = parts.unionByName(_shares(ps.read_versions(spark, store_dir), 1))
         pf.sum_month_parts(parts).coalesce(1).write.mode("overwrite").parquet(log)
     ps.commit_batch(spark, prepared, store_dir)

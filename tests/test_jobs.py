@@ -19,7 +19,7 @@ from canteiro.sources import payloads as pl
 from canteiro.sources import proposal_store as ps
 from canteiro.sources.serving import export_tables
 from canteiro.sources.tables import read_table
-from canteiro.sources.warehouse import GateFailed, publish_table, table_location
+from canteiro.sources.warehouse import GateFailed, publish_table
 from canteiro.streaming import ingest
 from fixtures import CATALOG, PROPOSALS, SERIES, catalog_df, proposal_row, proposals_df
 
@@ -51,7 +51,8 @@ def test_portfolio_job_publishes_and_reruns_identically(spark, scratch):
     assert "created_at" in spark.table("analytics_carteira_cenario").columns
     assert "created_at" not in spark.table(jobs.PROCESSED_TABLE).columns
     assert len(first[jobs.PROCESSED_TABLE]) == 4
-    copy = spark.read.parquet(table_location(spark, wh, jobs.PROCESSED_TABLE))
+    (folder,) = glob.glob(f"{wh}/{jobs.PROCESSED_TABLE}/*")
+    copy = spark.read.parquet(folder)
     assert _same_rows(copy, spark.table(jobs.PROCESSED_TABLE))
     jobs.run_portfolio_job(spark, raw, wh)
     for t, rows in first.items():
@@ -215,6 +216,24 @@ def test_latest_file_follows_modification_time(spark):
         pl.latest_snapshot(files, missing)
 
 
+def test_payloads_are_judged_by_json_rules(spark):
+    """All payloads are made up for the test."""
+    one = '{"data": "01/02/2024", "valor": "1,5"}'
+    good = [f"\n\t[{one}]", f"[{one}]\n\n", f'[{one}, {{"data": null, "valor": "2"}}]',
+            f'[{one}, {{"data": "02/02/2024", "valor": null}}]', f' [ {one}\r\n, {one} ] ', '[{"data": "a ] b", "valor": "["}]']
+    bad = [f"[{one}] junk ]", f"[{one}], [{one}]", f"[{one}]]", f"[{one}", one, '{"erro": "x"}', '[{"erro": "x"}]', "", None,
+           "[1]", "null", f"[{one}, null]"]
+    empty = ["[]", " [ ]\n"]
+    moment = dt.datetime(2024, 3, 1)
+    files = spark.createDataFrame([(f"{i:02}", 11, "20240301_000000", moment, p) for i, p in enumerate(good + bad + empty)],
+                                  PAYLOAD_FILES)
+    reasons = {r.caminho: r.reason for r in pl.parsed_files(files).collect()}
+    assert [reasons[f"{i:02}"] for i in range(len(reasons))] == (
+        [None] * len(good) + [pl.REJECT_UNPARSABLE] * len(bad) + [pl.REJECT_EMPTY] * len(empty))
+    rows = pl.series_payloads(files)
+    assert rows.count() == 9 and rows.filter("data is null").count() == rows.filter("valor is null").count() == 1
+
+
 def test_bad_payloads_are_rejected(spark):
     rows = _payload_rows() + [("bad/empty.json", 11, "20250101_000000",
                                dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc), "[]"),
@@ -321,7 +340,7 @@ def test_command_line_jobs(spark, small_dir, scratch):
     assert main(["portfolio", f"{scratch}/landing", f"{scratch}/wh"]) == 0
     assert main(["rebuild-portfolio", f"{scratch}/wh"]) == 0
     url = f"jdbc:derby:memory:cli{uuid.uuid4().hex};create=true"
-    assert main(["export", f"{scratch}/wh", url, "--driver", "org.apache.derby.jdbc.EmbeddedDriver"]) == 0
+    assert main(["export", url, "--driver", "org.apache.derby.jdbc.EmbeddedDriver"]) == 0
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     assert spark.read.jdbc(url, '"public".processed_empreendimentos', properties=props).count() == \
         spark.table(jobs.PROCESSED_TABLE).count()
@@ -373,15 +392,35 @@ def test_error_replies_and_shared_stamps(spark, scratch):
     assert pl.read_snapshot_store(spark, store).count() == 2 * len(SERIES[11])
 
 
-def test_small_batches_append_little_and_compaction_changes_nothing(spark, scratch):
-    store = f"{scratch}/s"
-    late = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
-    revised = proposals_df(spark, [proposal_row(PROPOSALS[0], ingested_at=late, margem_inicial=1.0)])
+def test_small_batches_append_little_and_move_no_stored_rows(spark, scratch):
+    store = f"{scratch}/store"
     ps.upsert_batch(spark, proposals_df(spark), store)
+    late = dt.datetime(2024, 8, 1, tzinfo=dt.timezone.utc)
+    batch = proposals_df(spark, [proposal_row(PROPOSALS[0], ingested_at=late, cep="01000-999", margem_inicial=1.0)])
     for appended in (1, 0):
-        assert ps.upsert_batch(spark, revised, store)["versions_appended"] == appended
+        assert ps.upsert_batch(spark, batch, store)["versions_appended"] == appended
     assert spark.read.parquet(f"{store}/identity_violations").count() == 1
-    before = sorted(map(tuple, ps.processed_view(spark, store).collect()))
-    ps.compact(spark, store)
-    assert sorted(map(tuple, ps.processed_view(spark, store).collect())) == before
-    assert ps.upsert_batch(spark, revised, store)["versions_appended"] == 0
+    assert spark.read.parquet(f"{store}/versions").count() == len(PROPOSALS) + 1
+    current = ps.read_versions(spark, store)
+    assert current.count() == len(PROPOSALS) and current.filter("cep = '01000-999'").count() == 1
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and f"SelectedBucketsCount: {ps.BUCKETS} out of {ps.BUCKETS}" in plan
+
+
+def test_gate_counts_come_from_the_write(spark, scratch):
+    """The rows are computed once: neither count reads them again."""
+    passes = spark.sparkContext.accumulator(0)
+    seen = []
+
+    def count(batches):
+        for batch in batches:
+            passes.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(10).mapInArrow(count, "id long")
+    publish_table(spark, rows, "gate_counts", scratch, observe={"even": F.count_if(F.col("id") % 2 == 0)},
+                  gates=(lambda written, observed: seen.append(dict(observed)),))
+    assert seen == [{"rows": 10, "even": 5}] and passes.value == 10
+    with pytest.raises(GateFailed, match="empty"):
+        publish_table(spark, rows.filter("id < 0"), "gate_counts", scratch)
+    assert spark.table("gate_counts").count() == 10

@@ -67,3 +67,14 @@ def test_new_stream_over_a_store_that_already_holds_proposals(spark, scratch):
     monthly.apply_batch(spark, proposals_df(spark, second[:1]), scratch, batch_id=0, stream="a")
     monthly.apply_batch(spark, proposals_df(spark, second), scratch, batch_id=0, stream="b")
     assert _table(spark, scratch) == _expected(spark, first + second)
+
+
+def test_first_logged_batch_that_failed_while_writing(spark, scratch):
+    first, second = [proposal_row(p) for p in PROPOSALS[:2]], [proposal_row(p) for p in PROPOSALS[2:]]
+    ps.upsert_batch(spark, proposals_df(spark, first), scratch)
+    # what a write leaves behind that fails: a folder without a mark of success
+    spark.range(0).write.parquet(f"{monthly.delta_log_path(scratch)}/unfinished")
+    monthly.apply_batch(spark, proposals_df(spark, second), scratch, batch_id=0)
+    assert monthly.has_finished_batch(spark, scratch)
+    kept = spark.read.parquet(f"{monthly.delta_log_path(scratch)}/stream=*/batch_id=*")
+    assert kept.select("mes_proposta").distinct().count() == 2
