@@ -102,7 +102,8 @@ class BlockParser(HTMLParser):
             self.text.append(" ")
         if tag not in EMPTY:
             values = dict(attrs)
-            named = " ".join(values.get(a) or "" for a in ("class", "id", "role")).lower()
+            # names on these describe the page ("comments-open"), not the blocks in it
+            named = "" if tag in ("html", "body") else " ".join(values.get(a) or "" for a in ("class", "id", "role")).lower()
             self.open.append(Element(tag, frozenset(re.findall(r"[a-z]+", named)),
                                      frozenset(values.keys() & {"data-main", "data-other"})))
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from canteiro.llm import language_id, toxicity, warc
+from canteiro.llm import html_extraction, language_id, toxicity, warc
 from canteiro.session import new_work_dir
 
 WORDS = {"en": "the house and garden were quiet after rain with birds singing over there".split(),
@@ -57,3 +58,17 @@ def test_archives_have_whole_addresses(spark):
     archives = warc.write_warc(pages, folder)
     assert all(r.archive.startswith(f"file://{folder}/") for r in archives.collect())
     assert {r.record_id for r in warc.read_warc(archives).collect()} == {"<urn:page:1>", "<urn:page:2>"}
+
+
+@pytest.mark.parametrize("body", ["comments-open", "has-sidebar comments-open", "single footer-fixed with-menu"])
+@pytest.mark.parametrize("wrapper", ["div", "article"])
+def test_names_of_the_whole_page_hide_no_article(spark, body, wrapper):
+    """The page is made up here; its body carries class words as blogs write them."""
+    article = ["The old bridge was closed on Monday, after engineers found cracks in two of its pillars.",
+               "Repairs will take about six weeks, the city said, and buses will use the northern road until then."]
+    html = (f'<html class="no-sidebar"><head><title>News</title></head><body class="{body}"><nav><a href="/">Home</a> <a href="/n">News</a></nav>'
+            f'<{wrapper}>{"".join(f"<p>{p}</p>" for p in article)}</{wrapper}>'
+            '<footer><p>Contact</p></footer></body></html>')
+    pages = spark.createDataFrame([(1, None, html)], "page_id long, url string, html string")
+    (row,) = html_extraction.extract_main_text(pages, html_extraction.fit_extractor()).collect()
+    assert row.text == "\n".join(article)
