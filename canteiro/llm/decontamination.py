@@ -44,43 +44,64 @@ def typed(text: Column) -> Column:
     return F.lower(F.when(text.rlike("[0-9]"), united).otherwise(named))
 
 
-def template_hashes(words: Column) -> Column:
-    """A hash of each typed word; of placeholders, only the type counts."""
-    return F.transform(words, lambda w: F.xxhash64(F.when(w.between(NAME, LAST), F.substring(w, 1, 1)).otherwise(w)))
+def marked_words(text: Column) -> Column:
+    """The typed words of a text, opening words still marked."""
+    word = rf"[\p{{L}}{NAME}{UNIT}{OPENING}][\p{{L}}\p{{N}}]*|{NUMBER}[0-9]+(?:[.,][0-9]+)*+|\p{{N}}[\p{{L}}\p{{N}}]*"
+    return F.regexp_extract_all(typed(text), F.lit(word), F.lit(0))
 
 
 def read_twice(texts: DataFrame, key: str) -> DataFrame:
     """One row per text and reading: the key, ``_reading`` (0 with opening words
     as they stand, 1 with them as names) and the typed ``_words``."""
-    word = rf"[\p{{L}}{NAME}{UNIT}{OPENING}][\p{{L}}\p{{N}}]*|{NUMBER}[0-9]+(?:[.,][0-9]+)*+|\p{{N}}[\p{{L}}\p{{N}}]*"
-
     def opening(as_name: Column) -> Column:
         """The words with the mark of opening words removed or turned into that of names."""
-        return F.transform("_marked", lambda w: F.when(w < OPENING, w).otherwise(F.concat(as_name, F.substring(w, 2, 1 << 30))))
+        return F.transform("_marked", lambda w: F.when(~w.startswith(OPENING), w).otherwise(
+            F.concat(as_name, F.substring(w, 2, 1 << 30))))
 
-    return (texts.select(key, F.regexp_extract_all(typed(F.col("_text")), F.lit(word), F.lit(0)).alias("_marked"))
+    return (texts.select(key, marked_words(F.col("_text")).alias("_marked"))
             .select(key, F.posexplode(F.array(opening(F.lit("")), opening(F.lit(NAME)))).alias("_reading", "_words")))
 
 
-def windows_by_position(read: DataFrame, keys: list[str], sizes: list[int], position: str) -> DataFrame:
-    """One row per run of as many successive template words as one of
-    ``sizes``: the keys, the position of the first word and the hash ``window``
-    of the words and their reading."""
-    count = F.size("_words")
+def template_windows(texts: DataFrame, keys: list[str], words: Column, sizes: list[int], position: str) -> DataFrame:
+    """One row per run of as many successive words as one of ``sizes``: the keys, the position
+    of the first word and the run as text ``_run``, with only the type of placeholders.
+
+    A pattern takes the runs from the joined words, which is several times
+    faster than a function of each position.
+    """
+    template = F.concat(F.regexp_replace(F.array_join(words, " "), f"([{NAME}-{LAST}])[^ ]*+", "$1"), F.lit(" "))
+    runs = [F.regexp_extract_all("_template", F.lit(rf"\G(?=({'[^ ]++ ' * size}))[^ ]++ "), F.lit(1)) for size in sizes]
+    texts = texts.select(*keys, template.alias("_template"))
+    if len(sizes) > 1:
+        texts = texts.select(*keys, F.explode(F.array(*runs)).alias("_runs"))
+        return texts.select(*keys, F.posexplode("_runs").alias(position, "_run"))
+    return texts.select(*keys, F.posexplode(runs[0]).alias(position, "_run"))
+
 
-    def runs(size: int) -> Column:
-        starts = F.when(count >= size, F.sequence(F.lit(0), count - size))
-        return F.transform(starts, lambda i: F.xxhash64("_reading", *[F.get("_words", i + k) for k in range(size)]))
+def wanted_windows(items: DataFrame, size: int) -> DataFrame:
+    """The windows of the items of this ``_size``: ``_template``, a hash of the
+    words, and ``window``, one of the words and their reading."""
+    return (template_windows(items.filter(F.col("_size") == size), ["_item", "_size"], F.col("_words"), [size], "_item_at")
+            .select("_item", "_size", "_item_at", F.xxhash64("_run").alias("_template"))
+            .withColumn("window", F.xxhash64("_item.reading", "_template")))
 
-    def filled(size: int) -> Column:
-        """With a null for each word that no run starts at, so that positions stay in step."""
-        return F.concat(F.coalesce(runs(size), F.array().cast("array<long>")),
-                        F.array_repeat(F.lit(None).cast("long"), F.least(count, F.lit(size - 1))))
 
-    every = runs(sizes[0]) if len(sizes) == 1 else F.concat(*map(filled, sizes))
-    return (read.withColumn("_words", template_hashes(F.col("_words")))
-            .select(*keys, count.alias("_count"), F.posexplode(every).alias(position, "window"))
-            .filter(F.col("window").isNotNull()).withColumn(position, F.col(position) % F.col("_count")).drop("_count"))
+def matching_windows(texts: DataFrame, templates: DataFrame, sizes: list[int]) -> DataFrame:
+    """The windows of each ``_doc`` whose ``_template`` is among ``templates``.
+
+    Both readings share the runs without an opening word, so these are hashed
+    and looked up once and become two windows only when they match.
+    """
+    runs = template_windows(texts, ["_doc"], marked_words(F.col("_text")), sizes, "_doc_at")
+    opens = F.contains("_run", F.lit(OPENING))
+    standing, named = F.translate("_run", OPENING, ""), F.regexp_replace("_run", f"{OPENING}[^ ]*+", NAME)
+    hashed = runs.select("_doc", "_doc_at", opens.alias("_opens"), F.posexplode(
+        F.when(opens, F.array(F.xxhash64(standing), F.xxhash64(named))).otherwise(F.array(F.xxhash64("_run")))
+    ).alias("_reading", "_template"))
+    readings = F.when(F.col("_opens"), F.array("_reading")).otherwise(F.array(F.lit(0), F.lit(1)))
+    return (hashed.join(templates, "_template", "left_semi")
+            .select("_doc", "_doc_at", "_template", F.explode(readings).alias("_reading"))
+            .select("_doc", "_doc_at", F.xxhash64("_reading", "_template").alias("window")))
 
 
 def slots(read: DataFrame, keys: list[str], position: str, value: str) -> DataFrame:
@@ -135,16 +156,13 @@ def leaks_by_key(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
              .withColumn("_size", F.least(F.size("_words"), F.lit(window)))
              .withColumn("_item", F.struct(F.col("_item").alias("id"), F.col("_reading").alias("reading"))))
     lengths = sorted(row["_size"] for row in items.select("_size").distinct().collect()) or [window]
-    wanted = reduce(DataFrame.unionByName, [
-        windows_by_position(items.filter(F.col("_size") == size), ["_item", "_size"], [size], "_item_at")
-        for size in lengths]).checkpoint()
+    wanted = reduce(DataFrame.unionByName, [wanted_windows(items, size) for size in lengths]).checkpoint()
     small = F.broadcast if wanted.count() <= BROADCAST_WINDOWS else (lambda table: table)
     sizes = wanted.groupBy("_item", "_size").agg(F.count_distinct("window").alias("_windows"))
-    hits = (windows_by_position(read_twice(texts, "_doc"), ["_doc"], lengths, "_doc_at")
-            .join(small(wanted.select("window").distinct()), "window", "left_semi").checkpoint())
+    hits = matching_windows(texts, small(wanted.select("_template").distinct()), lengths).checkpoint()
     candidates = (hits.join(small(telling_windows(wanted, coverage)), "window")
                   .select("_doc", "_item").distinct())
-    found = (hits.join(candidates, "_doc").join(small(wanted.drop("_size")), ["_item", "window"])
+    found = (hits.join(candidates, "_doc").join(small(wanted.drop("_size", "_template")), ["_item", "window"])
              .withColumn("_shift", F.col("_doc_at") - F.col("_item_at")).checkpoint())
     covered = (found.groupBy("_doc", "_item").agg(F.count_distinct("window").alias("_found"))
                .join(small(sizes), "_item")
