@@ -20,6 +20,7 @@ from canteiro.functions.expressions import (
     round_half_up,
     try_parse_day_first_strict,
 )
+from canteiro.operators.underwriting import broadcast_checked
 from canteiro.session import materialize
 
 # Series codes the macro table is built from.
@@ -164,6 +165,34 @@ def rates_12_months(processed: DataFrame) -> DataFrame:
                          F.when(whole_year, _compounded(F.sum("log_growth").over(year))).alias("accumulated_12m_percent"))
 
 
+def correction_index(processed: DataFrame, holidays: DataFrame) -> DataFrame:
+    """An index of every daily series over business days, 100 before its first.
+
+    An amount moves from the end of one day to that of another by the ratio of
+    their ``indice``. Several distinct values of a day count by their mean.
+    Business days without a value repeat the rate before them (``preenchida``);
+    values on weekends and ``holidays`` are left out. Each rate is stretched up
+    to the next one's day, so no calendar is joined and rows move once, by series.
+    """
+    closed = broadcast_checked(holidays.select(F.col("data_feriado").alias("data_referencia")))
+
+    def business_days(rows: DataFrame) -> DataFrame:
+        return rows.filter(F.weekday("data_referencia") < 5).join(closed, "data_referencia", "left_anti")
+
+    observed = business_days(processed.filter((F.col("frequency") == "daily") & F.col("value").isNotNull()).select(
+        "series_code", F.col("reference_date").alias("data_referencia"), "value")).dropDuplicates()
+    by_day = Window.partitionBy("series_code").orderBy("data_referencia")
+    rates = observed.groupBy("series_code", "data_referencia").agg(F.avg("value").alias("taxa"))
+    until = F.coalesce(F.date_sub(F.lead("data_referencia").over(by_day), 1), F.col("data_referencia"))
+    stretched = (rates.withColumn("until", until)
+                 .select("series_code", "taxa", F.posexplode(F.sequence("data_referencia", "until"))
+                         .alias("days_since", "data_referencia")))
+    growth = F.sum(_log_growth(F.col("taxa"), F.col("series_code"))).over(by_day)
+    return business_days(stretched).select("series_code", "data_referencia", "taxa",
+                                           (F.col("days_since") > 0).alias("preenchida"),
+                                           (F.exp(growth) * 100).alias("indice"))
+
+
 def macro_indicators(compounded: DataFrame, inflation: DataFrame) -> DataFrame:
     """Monthly compounded rate, inflation and the Fisher real-rate proxy.
 

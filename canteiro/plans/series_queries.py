@@ -66,6 +66,10 @@ def rates_12_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return sr.rates_12_months(normalize_series(spark, data_dir))
 
 
+def correction_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sr.correction_index(normalize_series(spark, data_dir), read_table(spark, data_dir, "feriados"))
+
+
 def macro_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return sr.macro_from_processed(normalize_series(spark, data_dir))
 

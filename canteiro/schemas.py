@@ -118,6 +118,12 @@ SCENARIOS = _schema(
     ("peso", INT),
 )
 
+# Days other than weekends on which no daily rate applies.
+HOLIDAYS = _schema(
+    ("data_feriado", DATE),
+    ("nome", STRING),
+)
+
 # Underwriting drafts: the inputs of a proposal before sizing and costing.
 DRAFTS = _schema(
     ("id_rascunho", LONG),
@@ -173,6 +179,7 @@ PAYLOAD_ELEMENTS = T.ArrayType(_schema(("data", STRING), ("valor", STRING)))
 TABLES = {
     "propostas_raw": RAW_PROPOSALS,
     "cidades": CITIES,
+    "feriados": HOLIDAYS,
     "padroes": STANDARDS,
     "cenarios": SCENARIOS,
     "rascunhos": DRAFTS,

@@ -17,7 +17,7 @@ from canteiro.plans import jobs
 from canteiro.schemas import PAYLOAD_FILES, RAW_PROPOSALS
 from canteiro.sources import payloads as pl
 from canteiro.sources import proposal_store as ps
-from canteiro.sources.serving import export_tables
+from canteiro.sources.serving import SERVING_TABLES, export_tables
 from canteiro.sources.tables import read_table
 from canteiro.sources.warehouse import GateFailed, publish_table
 from canteiro.streaming import ingest
@@ -108,6 +108,31 @@ def test_export_to_serving_database(spark, scratch):
         export_tables(spark, url, props, tables=["processed_empreendimentos", "no_such_table"])
 
 
+def test_failed_export_leaves_every_old_table(spark, scratch):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+    def served():
+        return {name: spark.read.jdbc(url, f'"public".{name}', properties=props).count() for name in SERVING_TABLES}
+
+    jobs.run_portfolio_job(spark, _land(spark, [proposal_row(p) for p in PROPOSALS], f"{scratch}/a"), f"{scratch}/wh")
+    export_tables(spark, url, props)
+    before = served()
+    jobs.run_portfolio_job(spark, _land(spark, [proposal_row(PROPOSALS[0])], f"{scratch}/b"), f"{scratch}/wh")
+
+    fourth = SERVING_TABLES[3]
+    spark.table(fourth).withColumn("qtd_propostas", F.raise_error(F.lit("lost")).cast("long")).createOrReplaceTempView(fourth)
+    with pytest.raises(Exception, match="lost"):
+        export_tables(spark, url, props)
+    spark.catalog.dropTempView(fourth)
+    assert served() == before
+    with pytest.raises(Exception):  # naming a table twice leaves nothing to rename the second time
+        export_tables(spark, url, props, tables=[*SERVING_TABLES, SERVING_TABLES[0]])
+    assert served() == before
+    export_tables(spark, url, props)
+    assert served() == dict.fromkeys(SERVING_TABLES, 1)
+
+
 def test_land_proposals_round_trip_and_order(spark, odd_dir, scratch):
     raw = read_table(spark, odd_dir, "propostas_raw")
     target = f"{scratch}/landing"

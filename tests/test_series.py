@@ -151,3 +151,20 @@ def test_observation_coverage_by_hand(spark):
                   r.missing_dates) for r in qc.series_observation_coverage(ps, catalog).collect())
     # January 2023 has 22 weekdays; the 7th is a Saturday; a null value is not an observation
     assert got == [(11, 1, 22, 3, 20), (433, 1, 1, 1, 0), (433, 2, 1, 0, 1), (433, 3, 1, 1, 0)]
+
+
+def test_correction_index_by_hand(spark):
+    day = lambda d: dt.date(2023, 9, d)
+    # the 7th is a holiday, the 9th a Saturday; the 5th has two distinct values, the 6th and 8th none
+    values = [(4, 1.0), (5, 1.0), (5, 3.0), (5, 3.0), (6, None), (7, 50.0), (9, 50.0), (11, 10.0)]
+    rows = [(day(d), 11, v, "daily") for d, v in values] + [(None, 11, 9.0, "daily"), (day(4), 433, 1.0, "monthly")]
+    schema = "reference_date date, series_code long, value double, frequency string"
+    holidays = spark.createDataFrame([(day(7), "Independence")], "data_feriado date, nome string")
+    got = sorted(sr.correction_index(spark.createDataFrame(rows, schema), holidays).collect(), key=lambda r: r.data_referencia)
+    assert [(r.data_referencia.day, r.taxa, r.preenchida) for r in got] == [
+        (4, 1.0, False), (5, 2.0, False), (6, 2.0, True), (8, 2.0, True), (11, 10.0, False)]
+    assert [round(r.indice, 9) for r in got] == [round(100 * g, 9) for g in (
+        1.01, 1.01 * 1.02, 1.01 * 1.02**2, 1.01 * 1.02**3, 1.01 * 1.02**3 * 1.1)]
+    with pytest.raises(Exception, match="-100%"):
+        sr.correction_index(spark.createDataFrame([(day(4), 11, -100.0, "daily")], schema), holidays).collect()
+    assert sr.correction_index(spark.createDataFrame([], schema), holidays).count() == 0
