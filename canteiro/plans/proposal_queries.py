@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from canteiro.operators import history
 from canteiro.operators import portfolio as pf
 from canteiro.operators import proposals as pr
+from canteiro.operators import valuation
 from canteiro.operators.conformity import conform_proposals as conform
 from canteiro.sources.tables import read_table
 
@@ -124,3 +125,8 @@ def portfolio_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(_raw(spark, data_dir), *[read_table(spark, data_dir, name) for name in ("cidades", "padroes", "cenarios")])
+
+
+def valuation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valuation.valuation_outliers(processed_proposals(spark, data_dir),
+                                        *[read_table(spark, data_dir, name) for name in ("cidades", "padroes")])

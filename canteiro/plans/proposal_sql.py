@@ -372,3 +372,22 @@ c AS (
 SELECT c.* EXCLUDE (n), {" + ".join(map(_changed, ["cidade_obra", "uf_obra", "regiao_incc", "padrao_acabamento",
                                                      "cenario_viabilidade", "cep"]))} AS corrigidas
 FROM c JOIN r ON c.n = r.n"""
+
+VALUATION_OUTLIERS_SQL = f"""
+WITH processed AS ({PROCESSED_PROPOSALS_SQL}),
+priced AS (
+    SELECT id_proposta, coalesce(m.regiao_incc, p.regiao_incc) AS region, coalesce(s.padrao_acabamento, p.padrao_acabamento) AS standard,
+           CASE WHEN area_construida_m2 > 0 THEN vgv / area_construida_m2 END AS preco_m2,
+           CASE WHEN area_construida_m2 > 0 THEN custo_construcao / area_construida_m2 END AS custo_m2
+    FROM processed p
+    LEFT JOIN cidades m ON {_key('m.cidade_obra')} = {_key('p.cidade_obra')}
+    LEFT JOIN padroes s ON {_key('s.padrao_acabamento')} = {_key('p.padrao_acabamento')}
+),
+centred AS (
+    SELECT *, count(preco_m2) OVER peers AS qtd_pares, preco_m2 - median(preco_m2) OVER peers AS price_off,
+           custo_m2 - median(custo_m2) OVER peers AS cost_off
+    FROM priced WINDOW peers AS (PARTITION BY region, standard)
+)
+SELECT id_proposta, preco_m2, custo_m2, qtd_pares, price_off / nullif(median(abs(price_off)) OVER peers, 0) AS desvio_preco,
+       cost_off / nullif(median(abs(cost_off)) OVER peers, 0) AS desvio_custo
+FROM centred WINDOW peers AS (PARTITION BY region, standard)"""
