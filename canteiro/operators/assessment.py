@@ -18,13 +18,18 @@ FINANCING_LIMIT = 0.8
 
 RATES = {"juros_obra": "selic_monthly_accumulated_percent", "juros_reais_obra": "real_interest_proxy_percent"}
 
+# Shocks of the stress test: percent, percent, and basis points a month.
+SALES_FALLS, COST_RISES, RATE_RISES = (0, 5, 10), (0, 5, 10), (0, 25)
+# A margin this little below zero, in BRL, is no loss.
+NEGLIGIBLE_LOSS = 0.0005
+
 UNVIABLE, OTHER_SCENARIOS = "Inviável", ("Viável", "Apertado")
 INDICATORS = ["margem_pct_vgv", "indice_cobertura", "ltv_sobre_custo_construcao", "prazo_obra_meses"]
 FOLDS = 3
 SEED = 42
 
 
-def cumulative_growth(macro: DataFrame) -> DataFrame:
+def cumulative_growth(macro: DataFrame, rates: list[str]) -> DataFrame:
     """Per month number, from the first month of ``macro`` to the one after its
     last: the month's rates and the growth up to its beginning, as logarithms.
 
@@ -33,7 +38,7 @@ def cumulative_growth(macro: DataFrame) -> DataFrame:
     later. One row per calendar month, whatever the number of series or loans.
     """
     months = macro.filter(F.col("reference_month").isNotNull()).groupBy("reference_month").agg(
-        *[F.avg(rate).alias(rate) for rate in RATES.values()])
+        *[F.avg(rate).alias(rate) for rate in rates])
     bounds = months.agg(F.min("reference_month").alias("first"), F.max("reference_month").alias("last"))
     every = bounds.filter(F.col("first").isNotNull()).select(F.explode(F.sequence(
         "first", F.add_months("last", 1), F.expr("interval 1 month"))).alias("reference_month"))
@@ -44,14 +49,14 @@ def cumulative_growth(macro: DataFrame) -> DataFrame:
         known = F.coalesce(F.last(rate, ignorenulls=True).over(earlier), F.first(rate, ignorenulls=True).over(later))
         return F.when(known <= -100, F.raise_error(F.lit(f"{rate} at or below -100%"))).otherwise(F.log1p(known / 100))
 
-    rates = every.join(months, "reference_month", "left").select(
-        month_number("reference_month").alias("month"), "reference_month", *[log_rate(r).alias(r) for r in RATES.values()])
-    return rates.select("month", *RATES.values(), *[
-        (F.sum(r).over(earlier) - F.col(r)).alias(f"{r}_before") for r in RATES.values()])
+    logs = every.join(months, "reference_month", "left").select(
+        month_number("reference_month").alias("month"), "reference_month", *[log_rate(r).alias(r) for r in rates])
+    return logs.select("month", *rates, *[(F.sum(r).over(earlier) - F.col(r)).alias(f"{r}_before") for r in rates])
 
 
-def credit_assessment(processed: DataFrame, macro: DataFrame) -> DataFrame:
-    """Whether each proposal keeps to the limits, and its margin after interest.
+def with_interest(processed: DataFrame, macro: DataFrame, rates: dict[str, str]) -> DataFrame:
+    """Proposals with the interest on their financing over the works, one column
+    for each of ``rates``: its name and the monthly percent rate in ``macro``.
 
     Interest compounds over the months from the start of the works up to, not
     including, that of their completion; without such months it is zero. The
@@ -60,11 +65,9 @@ def credit_assessment(processed: DataFrame, macro: DataFrame) -> DataFrame:
     range. Before the first and after the last known month, the nearest rate
     goes on. Null inputs give nulls in the columns that need them.
     """
-    growth = materialize(macro.sparkSession, cumulative_growth(macro))
+    growth = materialize(macro.sparkSession, cumulative_growth(macro, list(rates.values())))
     first, last = growth.agg(F.min("month"), F.max("month")).first()
-    loans = processed.select("id_proposta", "indice_cobertura", "ltv_sobre_custo_construcao", "margem_inicial",
-                             "valor_financiamento_pretendido", month_number("data_inicio_obra").alias("start"),
-                             month_number("data_conclusao_obra").alias("end"))
+    loans = processed.withColumns({"start": month_number("data_inicio_obra"), "end": month_number("data_conclusao_obra")})
     for side in ("start", "end"):
         at = growth.select(F.col("month").alias(f"{side}_known"), *[
             F.col(c).alias(f"{side}_{c}") for c in growth.columns if c != "month"])
@@ -80,11 +83,49 @@ def credit_assessment(processed: DataFrame, macro: DataFrame) -> DataFrame:
         factor = F.when(F.col("end") <= F.col("start"), 0.0).otherwise(F.expm1(until("end", rate) - until("start", rate)))
         return F.col("valor_financiamento_pretendido") * factor
 
+    return loans.select(*processed.columns, *[interest(rate).alias(name) for name, rate in rates.items()])
+
+
+def credit_assessment(processed: DataFrame, macro: DataFrame) -> DataFrame:
+    """Whether each proposal keeps to the limits, and its margin after interest
+    (see ``with_interest``)."""
+    loans = with_interest(processed.select(
+        "id_proposta", "indice_cobertura", "ltv_sobre_custo_construcao", "margem_inicial",
+        "valor_financiamento_pretendido", "data_inicio_obra", "data_conclusao_obra"), macro, RATES)
     return loans.select(
         "id_proposta", (F.col("indice_cobertura") > 1).alias("custos_cobertos"),
-        (F.col("ltv_sobre_custo_construcao") <= FINANCING_LIMIT).alias("ltv_no_limite"),
-        *[interest(rate).alias(name) for name, rate in RATES.items()],
-        (F.col("margem_inicial") - interest(RATES["juros_obra"])).alias("margem_apos_juros"))
+        (F.col("ltv_sobre_custo_construcao") <= FINANCING_LIMIT).alias("ltv_no_limite"), *RATES,
+        (F.col("margem_inicial") - F.col("juros_obra")).alias("margem_apos_juros"))
+
+
+def portfolio_stress_test(processed: DataFrame, macro: DataFrame) -> DataFrame:
+    """How much of each region's portfolio loses money under each combination of shocks.
+
+    Sales fall and construction costs rise by a percentage, and interest by
+    basis points a month; financing stays as requested. Proposals whose
+    stressed margin is unknown are not assessed. Every combination of a
+    proposal is added up where the proposal is read: only sums move.
+    """
+    rates = {f"juros_{points}": f"rate_{points}" for points in RATE_RISES}
+    raised = macro.select("reference_month", *[
+        (F.col(RATES["juros_obra"]) + points / 100).alias(f"rate_{points}") for points in RATE_RISES])
+    costs = ["vgv", "custo_terreno", "custo_construcao", "outras_despesas", "imposto_estimado"]
+    loans = with_interest(processed.select("regiao_incc", *costs, "valor_financiamento_pretendido",
+                                           "data_inicio_obra", "data_conclusao_obra"), raised, rates)
+    shocks = F.array(*[F.struct(F.lit(fall).alias("queda_vgv_pct"), F.lit(rise).alias("alta_custo_pct"),
+                                F.lit(points).alias("alta_juros_pb"), F.col(f"juros_{points}").alias("interest"))
+                       for fall in SALES_FALLS for rise in COST_RISES for points in RATE_RISES])
+    margin = (F.col("vgv") * (1 - F.col("queda_vgv_pct") / 100) - F.col("custo_terreno")
+              - F.col("custo_construcao") * (1 + F.col("alta_custo_pct") / 100)
+              - F.col("outras_despesas") - F.col("imposto_estimado") - F.col("interest"))
+    loses = F.col("margin") < -NEGLIGIBLE_LOSS
+    return (loans.select("regiao_incc", *costs, "valor_financiamento_pretendido", F.inline(shocks))
+            .withColumn("margin", margin)
+            .groupBy("regiao_incc", "queda_vgv_pct", "alta_custo_pct", "alta_juros_pb")
+            .agg(F.count("margin").alias("qtd_avaliadas"), F.count_if(loses).alias("qtd_negativas"),
+                 (F.coalesce(F.sum(F.when(loses, F.col("valor_financiamento_pretendido"))), F.lit(0.0)) / 1e6)
+                 .alias("financiamento_exposto_mm"),
+                 (F.sum("margin") / 1e6).alias("margem_total_mm")))
 
 
 def unviability_score(processed: DataFrame, folds: int = FOLDS) -> DataFrame:

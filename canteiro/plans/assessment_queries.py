@@ -13,5 +13,9 @@ def credit_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessment.credit_assessment(processed_proposals(spark, data_dir), macro_indicators(spark, data_dir))
 
 
+def portfolio_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return assessment.portfolio_stress_test(processed_proposals(spark, data_dir), macro_indicators(spark, data_dir))
+
+
 def unviability_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessment.unviability_score(processed_proposals(spark, data_dir))

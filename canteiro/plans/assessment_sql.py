@@ -19,7 +19,7 @@ def _interest(rate: str) -> str:
 
 
 # Every proposal joined with each month of its works.
-CREDIT_ASSESSMENT_SQL = f"""
+_RATES_CTE = f"""
 WITH processed AS ({PROCESSED_PROPOSALS_SQL}),
 macro AS ({MACRO_INDICATORS_SQL}),
 works AS (
@@ -28,10 +28,31 @@ works AS (
     FROM processed
 ),
 rates AS (SELECT month, {_rate('selic_monthly_accumulated_percent')} AS nominal,
-                 {_rate('real_interest_proxy_percent')} AS real FROM works)
+                 {_rate('real_interest_proxy_percent')} AS real FROM works)"""
+
+CREDIT_ASSESSMENT_SQL = f"""{_RATES_CTE}
 SELECT id_proposta, indice_cobertura > 1 AS custos_cobertos, ltv_sobre_custo_construcao <= 0.8 AS ltv_no_limite,
        {_interest('nominal')} AS juros_obra, {_interest('real')} AS juros_reais_obra,
        margem_inicial - {_interest('nominal')} AS margem_apos_juros
 FROM processed LEFT JOIN rates ON month >= date_trunc('month', data_inicio_obra)
     AND month < date_trunc('month', data_conclusao_obra)
 GROUP BY id_proposta, indice_cobertura, ltv_sobre_custo_construcao, margem_inicial, valor_financiamento_pretendido"""
+
+PORTFOLIO_STRESS_TEST_SQL = f"""{_RATES_CTE},
+numbered AS (SELECT *, row_number() OVER () AS n FROM processed),
+interest AS (
+    SELECT n, points, {_interest('(nominal + points / 100.0)')} AS interest
+    FROM numbered CROSS JOIN (VALUES (0), (25)) p(points)
+    LEFT JOIN rates ON month >= date_trunc('month', data_inicio_obra) AND month < date_trunc('month', data_conclusao_obra)
+    GROUP BY n, points, valor_financiamento_pretendido
+),
+stressed AS (
+    SELECT regiao_incc, fall, rise, points, valor_financiamento_pretendido AS loan,
+           vgv * (1 - fall / 100.0) - custo_terreno - custo_construcao * (1 + rise / 100.0)
+           - outras_despesas - imposto_estimado - interest AS margin
+    FROM numbered JOIN interest USING (n) CROSS JOIN (VALUES (0), (5), (10)) f(fall) CROSS JOIN (VALUES (0), (5), (10)) r(rise)
+)
+SELECT regiao_incc, fall AS queda_vgv_pct, rise AS alta_custo_pct, points AS alta_juros_pb, count(margin) AS qtd_avaliadas,
+       count(*) FILTER (margin < -0.0005) AS qtd_negativas,
+       coalesce(sum(loan) FILTER (margin < -0.0005), 0) / 1e6 AS financiamento_exposto_mm, sum(margin) / 1e6 AS margem_total_mm
+FROM stressed GROUP BY 1, 2, 3, 4"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from canteiro.operators import proposals as pr
 from canteiro.operators import series as sr
-from canteiro.operators.assessment import credit_assessment, unviability_score
+from canteiro.operators.assessment import credit_assessment, portfolio_stress_test, unviability_score
 from canteiro.plans.proposal_queries import processed_proposals
 from fixtures import PROPOSALS, proposal_row, proposals_df
 
@@ -104,3 +104,24 @@ def test_twelve_months_need_every_month(spark):
     assert found[9, dt.date(2023, 1, 1)].monthly_percent == pytest.approx(-1.0)
     with pytest.raises(Exception, match="at or below -100%"):
         sr.rates_12_months(spark.createDataFrame([(1, months[0], -100.0)], processed.schema)).collect()
+
+
+def test_stress_by_hand(spark):
+    start, end = dt.datetime(2024, 1, 10), dt.datetime(2024, 3, 1)
+    # financing of 100 over two months at 1%: interest 2.01, or 2.515625 at 1.25%
+    rows = [("Sul", 1000.0, 900.0, 100.0, start, end), ("Sul", 1000.0, 400.0, 100.0, start, end), ("Sul", 1000.0, 400.0, None, start, end),
+            (None, 1000.0, 1000.0, 100.0, start, start)]
+    processed = spark.createDataFrame(rows, "regiao_incc string, vgv double, custo_construcao double, "
+                                            "valor_financiamento_pretendido double, data_inicio_obra timestamp_ntz, "
+                                            "data_conclusao_obra timestamp_ntz").withColumns(
+        {c: F.lit(0.0) for c in ("custo_terreno", "outras_despesas", "imposto_estimado")})
+    macro = spark.createDataFrame([(dt.date(2024, 1, 1), 1.0, 0.0)], "reference_month date, "
+                                  "selic_monthly_accumulated_percent double, real_interest_proxy_percent double")
+    found = {tuple(r)[:4]: tuple(r)[4:] for r in portfolio_stress_test(processed, macro).collect()}
+    assert len(found) == 2 * 18
+    assert found["Sul", 0, 0, 0] == (2, 0, 0.0, pytest.approx((700 - 2 * 2.01) / 1e6))
+    assert found["Sul", 10, 0, 25] == (2, 1, 1e-4, pytest.approx((500 - 2 * 2.515625) / 1e6))
+    assert found[None, 0, 0, 25] == (1, 0, 0.0, 0.0)          # nothing left is no loss
+    assert found[None, 5, 0, 0][:2] == (1, 1)
+    for (region, fall, rise, points), measures in found.items():
+        assert fall == 0 or measures[1] >= found[region, fall - 5, rise, points][1]
