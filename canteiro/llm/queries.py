@@ -74,7 +74,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four of five folds of labels."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text", (fold(5) == 0).alias("held_out"))
     labels = read(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.filter(~F.col("held_out")).join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs.filter(~F.col("held_out")), labels=labels)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -66,10 +66,37 @@ def associated_terms(labelled: DataFrame, features: int) -> np.ndarray:
     return np.sort(best["term"].to_numpy(np.int64))
 
 
+def sample_texts(docs: DataFrame, labels: DataFrame | None, text_col: str, label_col: str, id_col: str,
+                 documents: int) -> DataFrame:
+    """About ``documents`` distinct texts of ``docs``, each once with its greatest label.
+
+    With ``labels`` the choice is made on ids, hashes and labels alone, so that
+    only the chosen texts are moved.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    label, digest = F.col(label_col).cast("double").alias("label"), F.xxhash64(text).alias("digest")
+    if labels is None:
+        known = docs.filter(F.col(label_col).isNotNull()).select(label, text.alias("text"), digest)
+        kept = F.any_value("text").alias("text")
+    else:
+        known = docs.select(id_col, digest).join(
+            labels.filter(F.col(label_col).isNotNull()).select(id_col, label), id_col)
+        kept = F.min(id_col).alias(id_col)
+    texts = known.agg(F.approx_count_distinct("digest")).first()[0]
+    chosen = (known.filter(F.pmod("digest", F.lit(max(1, texts))) < documents)
+              .groupBy("digest").agg(F.max("label").alias("label"), kept))
+    if labels is None:
+        return chosen
+    return (docs.select(id_col, text.alias("text"), digest).join(F.broadcast(chosen), [id_col, "digest"])
+            .dropDuplicates(["digest"]))
+
+
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
                  documents: int = 20_000, features: int = 1024, factors: int = 4,
-                 iterations: int = 100) -> ToxicityModel:
+                 iterations: int = 100, labels: DataFrame | None = None, id_col: str = "doc_id") -> ToxicityModel:
     """Learn from labelled texts; ``label_col`` holds 1 for toxic, 0 for not.
+    It is a column of ``labelled`` or, if given, of ``labels``, which has the
+    same ``id_col``.
 
     The sample is bounded: about ``documents`` distinct texts, chosen by a hash
     of the text; a text counts once, however often it is repeated, and as toxic
@@ -77,12 +104,7 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     labels are equal, the model gives every text the same score; without any
     labelled row, one near 0.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    known = labelled.filter(F.col(label_col).isNotNull()).select(
-        F.col(label_col).cast("double").alias("label"), text.alias("text"), F.xxhash64(text).alias("digest"))
-    texts = known.agg(F.approx_count_distinct("digest")).first()[0]
-    sample = (known.filter(F.pmod("digest", F.lit(max(1, texts))) < documents)
-              .groupBy("digest").agg(F.max("label").alias("label"), F.any_value("text").alias("text"))
+    sample = (sample_texts(labelled, labels, text_col, label_col, id_col, documents)
               .select("label", hashed_terms(F.col("text")).alias("terms")).checkpoint())
     terms = associated_terms(sample, features)
     share = sample.agg(F.avg("label")).first()[0] or 0.0

@@ -51,6 +51,22 @@ def test_copies_do_not_change_toxicity(spark):
     assert toxicity.score_toxicity(nulls.limit(1), toxicity.fit_toxicity(nulls)).count() == 1
 
 
+def test_labels_of_their_own_table_move_no_texts(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "a b"), (3, None), (4, "x"), (4, "y"), (None, "z"), (6, "no label")],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (2, 1), (3, 0), (4, 1), (5, 1), (None, 1), (6, None)], "doc_id long, toxic int")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        apart = toxicity.sample_texts(docs, labels, "text", "toxic", "doc_id", 100)
+        assert "BroadcastHashJoin" in apart._jdf.queryExecution().executedPlan().toString()
+        joined = toxicity.sample_texts(docs.join(labels, "doc_id"), None, "text", "toxic", "doc_id", 100)
+        found = [sorted((r.text, r.label) for r in sample.collect()) for sample in (apart, joined)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert found[0] == found[1] == [("", 0), ("a b", 1), ("x", 1), ("y", 1)]
+
+
 def test_archives_have_whole_addresses(spark):
     folder = new_work_dir(spark, "warc").removeprefix("file://")
     assert folder.startswith("/")
