@@ -218,6 +218,24 @@ def test_stream_survives_restart(spark, odd_dir, scratch):
     assert _same_rows(monthly, pf.monthly_origination(pr.processed_proposals(raw)))
 
 
+def test_larger_landings_have_more_files_not_larger_ones(spark, mid_dir, scratch):
+    from canteiro.plans import job_queries
+    raw = read_table(spark, mid_dir, "propostas_raw").withColumn("ingested_at", F.lit("2025-01-01").cast("timestamp"))
+    raw.repartition(12).write.parquet(f"{scratch}/propostas_raw.parquet")
+    size = max(os.path.getsize(f) for f in glob.glob(f"{scratch}/propostas_raw.parquet/*.parquet"))
+    cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    spark.conf.set("spark.sql.files.openCostInBytes", size)
+    try:
+        landing, files = job_queries._landed_in_batches(spark, scratch, "propostas_raw", "ingested_at")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.openCostInBytes", cost)
+    rows = [r["count"] for r in spark.read.parquet(landing).groupBy(F.input_file_name()).count().collect()]
+    assert files == 4 and len(rows) == 12
+    assert sum(rows) == raw.count() and max(rows) < sum(rows) / 6
+
+
 def _payload_rows(series=None, stamp="20250110_120000", minute=0):
     series = series if series is not None else SERIES
     out = []
