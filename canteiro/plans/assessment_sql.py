@@ -15,7 +15,11 @@ def _rate(name: str) -> str:
 
 
 def _interest(rate: str) -> str:
-    return f"valor_financiamento_pretendido * (coalesce(product(1 + {rate} / 100), 1) - 1)"
+    """Compound interest by logarithms. Adding 1 to a rate rounds it; a product would carry
+    that over all months, so each logarithm is scaled by the rate over what was added."""
+    share = f"({rate} / 100)"
+    log = f"CASE WHEN 1 + {share} = 1 THEN {share} ELSE ln(1 + {share}) * ({share} / ((1 + {share}) - 1)) END"
+    return f"valor_financiamento_pretendido * (exp(coalesce(sum({log}), 0)) - 1)"
 
 
 # Every proposal joined with each month of its works.
